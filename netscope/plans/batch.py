@@ -341,3 +341,63 @@ def capture_file_summary(spark: SparkSession, folder: str) -> DataFrame:
 def verbose_rule_fields(spark: SparkSession, folder: str) -> DataFrame:
     loaded = rules.load_rule_set(spark, read_table(spark, folder, "rule_sets"), "verbose")
     return verbose.verbose_rule_fields(_files(spark, folder), loaded)
+
+
+# --- round trips and message topics ------------------------------------------
+
+def write_packets_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed packets with errors written as JSON Lines (nulls kept) and read back."""
+    from netscope.operators.rules import PACKET_FIELDS, errors_column
+    from netscope.sources.packets_json import ERRORS_TYPE, read_json_lines, write_json_lines
+    from pyspark.sql import types as T
+
+    records = packets.one_per_line(packets.parse_lines(_lines(spark, folder), keep=("line_id",)))
+    records = records.select("line_id", *PACKET_FIELDS, errors_column(PACKET_FIELDS).alias("errors"))
+    out = scratch_path(spark, "packets_json")
+    write_json_lines(records, out, mode="errorifexists")
+    schema = T.StructType([T.StructField("line_id", T.LongType())]
+                          + [T.StructField(n, T.StringType()) for n in PACKET_FIELDS]
+                          + [T.StructField("errors", ERRORS_TYPE)])
+    return read_json_lines(spark, out, schema)
+
+
+def relay_lines_to_topic(spark: SparkSession, folder: str, topic: str = "packets") -> DataFrame:
+    """The messages the relay publishes: one per distinct line with text (no broker is contacted)."""
+    from netscope.sources.text import lines_to_messages
+
+    return lines_to_messages(_lines(spark, folder), topic)
+
+
+# --- file-based jobs ----------------------------------------------------------
+
+def flow_throughput_job(spark: SparkSession, csv_path: str, series_path: str, rejects_path: str,
+                        lo: str = flows.DEFAULT_RANGE[0], hi: str = flows.DEFAULT_RANGE[1]):
+    """Offline flow job: headed flow CSVs -> dense per-second CSV and a reject table.
+
+    Every field is read as text and column titles are normalized; flows are
+    typed, spread over the seconds they touch and summed; unusable records
+    go to ``rejects_path`` with their reason.  Returns both outputs read back.
+    """
+    from netscope.sources.flows_csv import read_flow_text
+
+    text = read_flow_text(spark, csv_path)
+    series_df = flows.flow_bytes_per_second(flows.typed_flows(text), lo, hi)
+    sinks.write_series_csv(series_df, series_path)
+    sinks.write_quarantine(flows.flow_rejects(text, lo, hi), rejects_path)
+    return sinks.read_series_csv(spark, series_path), spark.read.parquet(rejects_path)
+
+
+def upsert_packets(spark: SparkSession, batch_lines: DataFrame, store_path: str) -> int:
+    """Merge one delivery of capture lines into the packet store on line_id."""
+    typed = packets.type_packets(packets.parse_lines(batch_lines), keep_capture_date=True)
+    return sinks.merge_new_keys(spark, typed, store_path, key="line_id", partition="capture_date")
+
+
+def merge_flow_files(spark: SparkSession, flow_text: DataFrame, store_path: str,
+                     lo: str = flows.DEFAULT_RANGE[0], hi: str = flows.DEFAULT_RANGE[1]) -> int:
+    """Add the per-second shares of flow files not merged yet into the series store."""
+
+    def per_second(records):
+        return flows.bytes_per_second(flows.spread_flows(flows.flow_intervals(flows.typed_flows(records), lo, hi)))
+
+    return sinks.SeriesStore(spark, store_path).merge(flow_text, per_second)
