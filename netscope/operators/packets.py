@@ -23,8 +23,16 @@ LINE_COLUMNS = ("line_id", "sensor", "capture_date", "received_at", "value")
 
 
 def one_per_line(df: DataFrame) -> DataFrame:
-    """Keep one row per ``line_id``; copies are identical so any one will do."""
-    return df.dropDuplicates(["line_id"])
+    """Keep one row per ``line_id``.
+
+    Rows sharing a line_id are exact copies, so deduplicating the projected
+    columns as a whole keeps exactly one row per line_id.  Unlike
+    ``dropDuplicates(["line_id"])``, whose ``first()`` over strings forces a
+    sort-based aggregate, a plain distinct is a hash aggregate that also
+    drops local copies before the shuffle.  Project only the columns a job
+    needs before calling it: what is not projected is never parsed.
+    """
+    return df.distinct()
 
 
 def dedupe_lines(lines: DataFrame) -> DataFrame:
@@ -39,29 +47,37 @@ def parse_lines(lines: DataFrame, rules=PACKET_RULES, keep=("line_id", "sensor",
     return extract_fields(lines, rules, "value", keep=list(keep))
 
 
-def parse_packets(lines: DataFrame, rules=PACKET_RULES) -> DataFrame:
-    """One row per line_id with the five packet fields as text."""
+def parse_packets(lines: DataFrame, rules=PACKET_RULES, fields=None) -> DataFrame:
+    """One row per line_id with the packet fields as text (all five, or ``fields``)."""
+    if fields is not None:
+        rules = tuple(r for r in rules if r.name in fields)
     return one_per_line(parse_lines(lines, rules))
 
 
 def type_packets(parsed: DataFrame, keep_capture_date: bool = False) -> DataFrame:
-    """Retype parsed packets: ``ts`` from capture_date + time, ``length`` as bigint."""
+    """Retype parsed packets: ``ts`` from capture_date + time, ``length`` as bigint.
+
+    Fields missing from ``parsed`` (parsed with a subset of rules) are left out.
+    """
+    present = set(parsed.columns)
     cols = ["line_id", "sensor"]
     if keep_capture_date:
         cols.append("capture_date")
-    return parsed.select(
-        *cols,
-        time_of_day_on_date(F.col("capture_date"), F.col("time")).alias("ts"),
-        "source",
-        "destination",
-        "flags",
-        F.col("length").try_cast("long").alias("length"),
-    )
+    if "time" in present:
+        cols.append(time_of_day_on_date(F.col("capture_date"), F.col("time")).alias("ts"))
+    cols += [c for c in ("source", "destination", "flags") if c in present]
+    if "length" in present:
+        cols.append(F.col("length").try_cast("long").alias("length"))
+    return parsed.select(*cols)
+
 
+def typed_packets(lines: DataFrame, fields=None) -> DataFrame:
+    """Deduplicated, typed packets: line_id, sensor, ts, source, destination, flags, length.
 
-def typed_packets(lines: DataFrame) -> DataFrame:
-    """Deduplicated, typed packets: line_id, sensor, ts, source, destination, flags, length."""
-    return type_packets(parse_packets(lines))
+    ``fields`` restricts parsing to the packet fields a job needs (``time``
+    gives ``ts``); the others are never extracted.
+    """
+    return type_packets(parse_packets(lines, fields=fields))
 
 
 def with_flag_group(packets: DataFrame) -> DataFrame:

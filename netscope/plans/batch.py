@@ -21,12 +21,12 @@ def _lines(spark, folder):
     return read_table(spark, folder, "packet_lines")
 
 
-def _typed(spark, folder):
-    return packets.typed_packets(_lines(spark, folder))
+def _typed(spark, folder, fields=None):
+    return packets.typed_packets(_lines(spark, folder), fields)
 
 
-def _parsed(spark, folder):
-    return packets.parse_packets(_lines(spark, folder))
+def _parsed(spark, folder, fields=None):
+    return packets.parse_packets(_lines(spark, folder), fields=fields)
 
 
 # --- packet parsing ---------------------------------------------------------
@@ -115,19 +115,19 @@ def length_per_document(spark: SparkSession, folder: str) -> DataFrame:
 # --- reports ----------------------------------------------------------------
 
 def packets_by_source(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.packets_by_source(_parsed(spark, folder))
+    return reports.packets_by_source(_parsed(spark, folder, ["source"]))
 
 
 def packets_by_destination(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.packets_by_destination(_parsed(spark, folder))
+    return reports.packets_by_destination(_parsed(spark, folder, ["destination"]))
 
 
 def packets_by_pair(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.packets_by_pair(_parsed(spark, folder))
+    return reports.packets_by_pair(_parsed(spark, folder, ["source", "destination"]))
 
 
 def bytes_by_second_flag(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.bytes_by_second_flag(_typed(spark, folder))
+    return reports.bytes_by_second_flag(_typed(spark, folder, ["time", "flags", "length"]))
 
 
 def cross_filter(spark: SparkSession, folder: str, sources=(), destinations=("203.0.113.10.443",)) -> DataFrame:
@@ -135,13 +135,13 @@ def cross_filter(spark: SparkSession, folder: str, sources=(), destinations=("20
 
 
 def top_endpoints(spark: SparkSession, folder: str, side: str = "destination", k: int = 20) -> DataFrame:
-    parsed = _parsed(spark, folder)
+    parsed = _parsed(spark, folder, [side])
     counts = reports.packets_by_source(parsed) if side == "source" else reports.packets_by_destination(parsed)
     return reports.top_endpoints(counts, side, k)
 
 
 def ranked_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.ranked_pairs(reports.packets_by_pair(_parsed(spark, folder)))
+    return reports.ranked_pairs(reports.packets_by_pair(_parsed(spark, folder, ["source", "destination"])))
 
 
 def dashboard_sheets(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,33 +149,33 @@ def dashboard_sheets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bytes_by_host(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.bytes_by_host(_typed(spark, folder))
+    return reports.bytes_by_host(_typed(spark, folder, ["source", "destination", "length"]))
 
 
 def packets_by_service_port(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.packets_by_service_port(_typed(spark, folder))
+    return reports.packets_by_service_port(_typed(spark, folder, ["source", "destination", "length"]))
 
 
 def flag_mix_by_destination(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.flag_mix_by_destination(_typed(spark, folder))
+    return reports.flag_mix_by_destination(_typed(spark, folder, ["destination", "flags"]))
 
 
 def pair_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.pair_bytes(_typed(spark, folder))
+    return reports.pair_bytes(_typed(spark, folder, ["time", "source", "destination", "length"]))
 
 
 def packets_per_minute_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.packets_per_minute_by_sensor(_typed(spark, folder))
+    return reports.packets_per_minute_by_sensor(_typed(spark, folder, ["time", "length"]))
 
 
 def fill_seconds(spark: SparkSession, folder: str) -> DataFrame:
-    return series.fill_seconds(_typed(spark, folder))
+    return series.fill_seconds(_typed(spark, folder, ["time"]))
 
 
 def pair_sessions(spark: SparkSession, folder: str, gap_seconds: float = 30.0) -> DataFrame:
     from netscope.operators.ordered import sessions
 
-    p = (_typed(spark, folder)
+    p = (_typed(spark, folder, ["time", "source", "destination", "length"])
          .where(F.col("ts").isNotNull() & F.col("source").isNotNull() & F.col("destination").isNotNull()))
     labelled = sessions(p, ["source", "destination"], "ts", "line_id", gap_seconds)
     return (labelled.groupBy("source", "destination", "session_start")
@@ -185,7 +185,7 @@ def pair_sessions(spark: SparkSession, folder: str, gap_seconds: float = 30.0) -
 
 
 def host_components(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.host_components(_typed(spark, folder))
+    return graph.host_components(_typed(spark, folder, ["source", "destination"]))
 
 
 def ingest_lag_by_sensor_hour(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,15 +197,15 @@ def approx_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_sources_per_minute(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_distinct_sources_per_minute(_typed(spark, folder))
+    return approx.approx_distinct_sources_per_minute(_typed(spark, folder, ["time", "source"]))
 
 
 def approx_top_destinations(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_top_destinations(_parsed(spark, folder))
+    return approx.approx_top_destinations(_parsed(spark, folder, ["destination"]))
 
 
 def approx_length_quantiles_by_flag(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_length_quantiles_by_flag(_typed(spark, folder))
+    return approx.approx_length_quantiles_by_flag(_typed(spark, folder, ["flags", "length"]))
 
 
 # --- flows ------------------------------------------------------------------
@@ -303,7 +303,7 @@ def sensor_liveness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_health_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    return telemetry.sensor_health_hourly(_beats(spark, folder), _cpu(spark, folder), _typed(spark, folder),
+    return telemetry.sensor_health_hourly(_beats(spark, folder), _cpu(spark, folder), _typed(spark, folder, ["time"]),
                                           read_table(spark, folder, "sensors"))
 
 

@@ -41,12 +41,13 @@ def merge_new_keys(spark: SparkSession, batch: DataFrame, path: str, key: str =
     """Upsert ``batch`` into the Parquet table at ``path``, partitioned by ``partition``.
 
     Rows with equal ``key`` are identical, so an upsert only has to insert the
-    keys the table does not hold yet: the batch is deduplicated, anti-joined
+    keys the table does not hold yet: the batch is deduplicated (a distinct,
+    since copies are identical), anti-joined
     with the stored keys (only the key columns are read), and the remainder
     appended.  Replaying a batch, or merging batches in any order, leaves the
     same table.  Returns the number of rows inserted.
     """
-    new = batch.dropDuplicates([key])
+    new = batch.distinct()
     if _exists(spark, path):
         stored = spark.read.parquet(path).select(partition, key)
         new = new.join(stored, [partition, key], "left_anti")

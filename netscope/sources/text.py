@@ -60,7 +60,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def lines_to_messages(lines: DataFrame, topic: str = "packets") -> DataFrame:
     """One message per distinct capture line: key = sensor, value = the line text."""
-    d = lines.where(F.col("value").isNotNull()).dropDuplicates(["line_id"])
+    # Copies of a line_id are identical, so a distinct keeps one message per line.
+    d = lines.where(F.col("value").isNotNull()).select("line_id", "sensor", "value").distinct()
     return d.select(F.lit(topic).alias("topic"), F.col("sensor").alias("key"), "value", "line_id")
 
 
