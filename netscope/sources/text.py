@@ -25,10 +25,11 @@ def text_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 def whole_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """One row per new file: ``value`` = its whole text, ``path`` = where it lies."""
-    reader = spark.readStream.option("wholetext", True)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.text(path).select("value", F.col("_metadata.file_path").alias("path"))
+    # wholetext must be passed to text() itself: its default would override an option.
+    return reader.text(path, wholetext=True).select("value", F.col("_metadata.file_path").alias("path"))
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
