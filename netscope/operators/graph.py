@@ -40,6 +40,19 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _undirected(leaves.unionByName(centers), "v", "m")
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every component is a star around its smallest vertex.
+
+    That is the rewrites' fixed point: no vertex is both a center (smaller
+    end) and a leaf (larger end), and no leaf has two centers.  One
+    aggregation over the edges, stopping at the first offending vertex.
+    """
+    roles = e.select(F.col("a").alias("v"), F.lit(1).alias("center"), F.lit(0).alias("leaf")).unionByName(
+        e.select(F.col("b").alias("v"), F.lit(0).alias("center"), F.lit(1).alias("leaf")))
+    per = roles.groupBy("v").agg(F.max("center").alias("c"), F.sum("leaf").alias("l"))
+    return per.where(((F.col("c") == 1) & (F.col("l") >= 1)) | (F.col("l") > 1)).limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``vertex, component`` (smallest vertex of its component) for every vertex.
 
@@ -47,11 +60,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
     """
     e = reliable_checkpoint(_undirected(edges, "a", "b"))
     for _ in range(max_rounds):
-        nxt = reliable_checkpoint(_small_star(_large_star(e)))
-        changed = (e.join(nxt, ["a", "b"], "left_anti").limit(1).count()
-                   + nxt.join(e, ["a", "b"], "left_anti").limit(1).count())
-        e = nxt
-        if changed == 0:
+        e = reliable_checkpoint(_small_star(_large_star(e)))
+        if _is_star_forest(e):
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
@@ -63,10 +73,16 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
 
 
 def host_components(packets: DataFrame) -> DataFrame:
-    """Hosts grouped into connected components of who talks to whom."""
-    h = (packets.select(host_of(F.col("source")).alias("a"), host_of(F.col("destination")).alias("b"))
-         .where(F.col("a").isNotNull() & F.col("b").isNotNull()))
-    vertices = h.select(F.col("a").alias("v")).unionByName(h.select(F.col("b").alias("v")))
-    comp = connected_components(h, vertices)
+    """Hosts grouped into connected components of who talks to whom.
+
+    The distinct host pairs are materialized once (the packets are parsed a
+    single time), and so are the labels, which feed both the component sizes
+    and the output.
+    """
+    pairs = reliable_checkpoint(
+        packets.select(host_of(F.col("source")).alias("a"), host_of(F.col("destination")).alias("b"))
+        .where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct())
+    vertices = pairs.select(F.col("a").alias("v")).unionByName(pairs.select(F.col("b").alias("v")))
+    comp = reliable_checkpoint(connected_components(pairs, vertices))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select(F.col("vertex").alias("host"), "component", "size")

@@ -42,29 +42,38 @@ def sessions(df: DataFrame, keys, ts_col: str, tie_col: str, gap_seconds: float,
 
     Rows are ordered by ``(ts_col, tie_col)`` within ``keys``; a row starts a
     new session when it follows the previous row by more than ``gap_seconds``.
+
+    One window pass inside each (key, bucket) finds the starts it can see; a
+    per-bucket summary (first and last time, last inner start) decides whether
+    each bucket's first row starts a session and which start carries over
+    from earlier buckets; one join brings that back.  The windowed rows feed
+    both the summary and the join, so their shuffle is shared.
     """
     keys = list(keys)
-    gap_us = int(round(gap_seconds * 1_000_000))
+    gap_us = F.lit(int(round(gap_seconds * 1_000_000)))
+
+    def gap(later, earlier):
+        return F.unix_micros(later) - F.unix_micros(earlier)
+
     d = _bucketed(df, ts_col, bucket)
     w = Window.partitionBy(*keys, "_b").orderBy(ts_col, tie_col)
     d = d.withColumn("_prev", F.lag(ts_col).over(w))
-    # Last ts of the previous non-empty bucket repairs each bucket's first row.
-    lasts = d.groupBy(*keys, "_b").agg(F.max(ts_col).alias("_last"))
+    d = d.withColumn("_inner", F.when(F.col("_prev").isNotNull() & (gap(F.col(ts_col), F.col("_prev")) > gap_us),
+                                      F.col(ts_col)))
+    d = d.withColumn("_open", F.last("_inner", ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    summary = d.groupBy(*keys, "_b").agg(F.min(ts_col).alias("_first"), F.max(ts_col).alias("_last"),
+                                         F.max("_inner").alias("_last_inner"))
     wb = Window.partitionBy(*keys).orderBy("_b")
-    lasts = lasts.select(*keys, "_b", F.lag("_last").over(wb).alias("_prev_last"))
-    d = d.join(lasts, [*keys, "_b"], "left")
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_last"))
-    is_start = prev.isNull() | ((F.unix_micros(F.col(ts_col)) - F.unix_micros(prev)) > F.lit(gap_us))
-    d = d.withColumn("_start", F.when(is_start, F.col(ts_col)))
-    wr = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn("_open", F.last("_start", ignorenulls=True).over(wr))
-    # Rows before a bucket's first start belong to a session opened earlier.
-    opened = d.groupBy(*keys, "_b").agg(F.max("_start").alias("_bucket_start"))
-    wc = wb.rowsBetween(Window.unboundedPreceding, -1)
-    opened = opened.select(*keys, "_b", F.last("_bucket_start", ignorenulls=True).over(wc).alias("_carried"))
-    d = d.join(opened, [*keys, "_b"], "left")
-    return (d.withColumn("session_start", F.coalesce(F.col("_open"), F.col("_carried")))
-            .drop("_b", "_prev", "_prev_last", "_start", "_open", "_carried"))
+    prev_last = F.lag("_last").over(wb)
+    summary = summary.withColumn(
+        "_first_start", F.when(prev_last.isNull() | (gap(F.col("_first"), prev_last) > gap_us), F.col("_first")))
+    summary = summary.withColumn("_bucket_start", F.coalesce(F.col("_last_inner"), F.col("_first_start")))
+    summary = summary.select(*keys, "_b", "_first_start", F.last("_bucket_start", ignorenulls=True).over(
+        wb.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"))
+    d = d.join(summary, [*keys, "_b"], "left")
+    return (d.withColumn("session_start", F.coalesce(F.col("_open"), F.col("_first_start"), F.col("_carried")))
+            .drop("_b", "_prev", "_inner", "_open", "_first_start", "_carried"))
 
 
 def rank_within(df: DataFrame, group_cols, order_cols, out: str = "rank") -> DataFrame:
