@@ -58,10 +58,12 @@ def record_counts(lines: DataFrame) -> DataFrame:
 def length_per_document(lines_typed: DataFrame) -> DataFrame:
     """Every feed row with the maximum length over the rows of its line_id.
 
-    One shuffle on line_id; each window partition holds only a packet's copies.
+    The maximum is a map-side combined aggregate (one row per line_id), joined
+    back to the rows; a line_id with a huge number of copies is split by the
+    adaptive skew join instead of landing in one window task.
     """
-    w = Window.partitionBy("line_id")
-    return lines_typed.select("line_id", "length", F.max("length").over(w).alias("max_length"))
+    top = lines_typed.groupBy("line_id").agg(F.max("length").alias("max_length"))
+    return lines_typed.join(top, "line_id", "left").select("line_id", "length", "max_length")
 
 
 def top_endpoints(counts: DataFrame, endpoint_col: str, k: int = 20) -> DataFrame:

@@ -177,7 +177,9 @@ def pair_sessions(spark: SparkSession, folder: str, gap_seconds: float = 30.0) -
 
     p = (_typed(spark, folder, ["time", "source", "destination", "length"])
          .where(F.col("ts").isNotNull() & F.col("source").isNotNull() & F.col("destination").isNotNull()))
-    labelled = sessions(p, ["source", "destination"], "ts", "line_id", gap_seconds)
+    # Minute buckets keep each window partition small even for the busiest
+    # pair; the per-bucket summary stays bounded by the minutes per pair.
+    labelled = sessions(p, ["source", "destination"], "ts", "line_id", gap_seconds, bucket="minute")
     return (labelled.groupBy("source", "destination", "session_start")
             .agg(F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("packets"),
                  F.coalesce(F.sum("length"), F.lit(0)).cast("long").alias("bytes"))
