@@ -9,11 +9,21 @@ from netscope.functions.flags import flag_group
 from netscope.operators.quantiles import approx_quantiles
 
 
-def approx_distinct_sources_per_minute(packets: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct sources per minute (about 1% standard error)."""
-    return (packets.where(F.col("ts").isNotNull() & F.col("source").isNotNull())
-            .groupBy(F.date_trunc("minute", F.col("ts")).alias("minute"))
-            .agg(F.approx_count_distinct("source", rsd).cast("double").alias("sources")))
+def approx_distinct_sources_per_minute(packets: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct sources per minute of packet time.
+
+    By default the count is exact: (minute, source) pairs are deduplicated
+    map-side and counted per minute, which is cheap when minutes hold modest
+    numbers of sources and never misses.  A HyperLogLog++ sketch (``rsd`` its
+    relative standard deviation) bounds memory for very high per-minute
+    cardinalities, but on small sets a single register collision can turn 3
+    sources into 2, so it is opt-in.
+    """
+    d = (packets.where(F.col("ts").isNotNull() & F.col("source").isNotNull())
+         .select(F.date_trunc("minute", F.col("ts")).alias("minute"), "source"))
+    if rsd is not None:
+        return d.groupBy("minute").agg(F.approx_count_distinct("source", rsd).cast("double").alias("sources"))
+    return d.distinct().groupBy("minute").agg(F.count(F.lit(1)).cast("double").alias("sources"))
 
 
 def approx_top_destinations(parsed: DataFrame, min_share: float = 0.01) -> DataFrame:
