@@ -115,3 +115,21 @@ class Changelog:
         values = [c for c in df.columns if c not in keys and c != "batch_id"]
         latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
         return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def console_preview(df: DataFrame, rows: int = 10, checkpoint: str | None = None) -> DataStreamWriter:
+    """Print the first ``rows`` records of every micro-batch on the console."""
+    w = df.writeStream.format("console").option("numRows", rows).option("truncate", "false")
+    if checkpoint:
+        w = w.option("checkpointLocation", checkpoint)
+    return w
+
+
+def kafka_sink(df: DataFrame, servers: str, checkpoint: str, topic: str | None = None) -> DataStreamWriter:
+    """Publish ``value`` (and ``key``/``topic`` when present) to Kafka, checkpointed."""
+    cols = [c for c in ("topic", "key", "value") if c in df.columns]
+    w = (df.select(*cols).writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+         .option("checkpointLocation", checkpoint))
+    if topic is not None:
+        w = w.option("topic", topic)
+    return w
