@@ -2,7 +2,9 @@
 
 Each function treats a table as a file stream, runs the streaming job with
 its checkpoint under the session's checkpoint folder until the available
-input is drained, and returns what the job's sink holds.
+input is drained, and returns what the job's sink holds.  The live packet
+jobs run on their 1 s processing-time trigger; the others drain with an
+available-now trigger.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from netscope.operators.util import scratch_path
 from netscope.sources.packets_json import ERRORS_TYPE
 from netscope.sources.tables import table_stream
 from netscope.streaming import jobs
-from netscope.streaming.sinks import BatchFolders, Changelog, file_sink, read_batch_folders, run
+from netscope.streaming.sinks import BatchFolders, Changelog, drain_once, file_sink, read_batch_folders, run
 
 PACKET_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()), T.StructField("sensor", T.StringType()),
@@ -74,7 +76,7 @@ def packet_stream_to_json(spark: SparkSession, folder: str) -> DataFrame:
 def write_store(spark: SparkSession, folder: str) -> DataFrame:
     """Typed micro-batches appended to a Parquet store partitioned by capture_date."""
     out, ck = _paths(spark, "write_store")
-    run(file_sink(jobs.typed_packet_stream(_lines(spark, folder)), out, ck, partition_by=["capture_date"]))
+    drain_once(file_sink(jobs.typed_packet_stream(_lines(spark, folder)), out, ck, partition_by=["capture_date"]))
     return spark.read.parquet(out).select("line_id", "sensor", "capture_date", "ts", "source", "destination",
                                           "flags", "length")
 
@@ -82,14 +84,14 @@ def write_store(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dedupe_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each message of the live feed once, with state keyed on line_id."""
     out, ck = _paths(spark, "stream_dedupe_lines")
-    run(file_sink(jobs.dedupe_line_stream(_lines(spark, folder)), out, ck))
+    drain_once(file_sink(jobs.dedupe_line_stream(_lines(spark, folder)), out, ck))
     return spark.read.parquet(out)
 
 
 def _changelog(spark, name, df, keys):
     out, ck = _paths(spark, name)
     log = Changelog(out)
-    run(df.writeStream.outputMode("update").foreachBatch(log).option("checkpointLocation", ck))
+    drain_once(df.writeStream.outputMode("update").foreachBatch(log).option("checkpointLocation", ck))
     return log.read(spark, keys)
 
 
@@ -117,7 +119,7 @@ def cpu_snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshots parsed as they stream in: records as JSON, unusable ones to a reject folder."""
     out, ck = _paths(spark, "cpu_snapshot_stream")
     sink = BatchFolders(out, fmt="json", transform=jobs.split_cpu_batch)
-    run(table_stream(spark, folder, "cpu_snapshots").writeStream.foreachBatch(sink).option("checkpointLocation", ck))
+    drain_once(table_stream(spark, folder, "cpu_snapshots").writeStream.foreachBatch(sink).option("checkpointLocation", ck))
     return read_batch_folders(spark, f"{out}/records", CPU_SCHEMA, fmt="json")
 
 
@@ -129,5 +131,5 @@ def stream_sensor_liveness(spark: SparkSession, folder: str, threshold_seconds:
     """
     out, ck = _paths(spark, "stream_sensor_liveness")
     beats = telemetry.parse_heartbeats(table_stream(spark, folder, "heartbeats"))
-    run(file_sink(beats, out, ck))
+    drain_once(file_sink(beats, out, ck))
     return telemetry.heartbeat_gaps(spark.read.parquet(out), threshold_seconds)
