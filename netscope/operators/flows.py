@@ -9,7 +9,7 @@ aggregation, and aligns the sums to a gap-free spine.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netscope.functions.text import strip_ws
@@ -230,8 +230,6 @@ def flow_label_hourly(flows: DataFrame) -> DataFrame:
 def busiest_flow_destinations(flows: DataFrame, k: int = 20, lo: str = DEFAULT_RANGE[0],
                               hi: str = DEFAULT_RANGE[1]) -> DataFrame:
     """Top ``k`` destination services by flow bytes in ``[lo, hi)``."""
-    from pyspark.sql import Window
-
     d = (flows_in_range(flows, lo, hi)
          .where(F.col("dst_ip").isNotNull() & F.col("dst_port").isNotNull()
                 & F.col("total_length_fwd_packets").isNotNull() & F.col("total_length_bwd_packets").isNotNull())

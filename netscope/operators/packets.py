@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from netscope.functions.endpoints import host_of, port_of
 from netscope.functions.flags import flag_group
-from netscope.functions.text import strip_trailing_ws
+from netscope.functions.text import first_group, strip_trailing_ws
 from netscope.functions.times import as_timestamp, seconds_between, time_of_day_on_date
 from netscope.operators.rules import PACKET_FIELDS, PACKET_RULES, errors_column, extract_fields
 from netscope.operators.util import broadcast_if_small
@@ -112,8 +112,6 @@ def unparsed_lines(lines: DataFrame) -> DataFrame:
 
 def line_lengths(lines: DataFrame) -> DataFrame:
     """line_id and typed length of every feed row, copies included."""
-    from netscope.functions.text import first_group
-
     length_rule = PACKET_RULES[4]
     return lines.select("line_id", first_group(F.col("value"), length_rule.pattern).try_cast("long").alias("length"))
 
@@ -179,8 +177,6 @@ def packet_lags(lines: DataFrame) -> DataFrame:
         "line_id", "sensor", "capture_date",
         as_timestamp(F.col("received_at")).alias("received_at"),
         F.col("value")))
-    from netscope.functions.text import first_group
-
     time_rule = PACKET_RULES[0]
     ts = time_of_day_on_date(F.col("capture_date"), first_group(F.col("value"), time_rule.pattern))
     return (parsed.select("line_id", "sensor", "received_at", ts.alias("ts"))
@@ -212,8 +208,6 @@ def cross_sensor_duplicates(lines: DataFrame) -> DataFrame:
     (a few percent) and group them on the exact text, so a hash collision can
     never merge different lines.
     """
-    from netscope.functions.text import first_group
-
     time_rule = PACKET_RULES[0]
     usable = (lines.where(F.col("value").isNotNull())
               .where(first_group(F.col("value"), time_rule.pattern).isNotNull())
