@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from netscope.plans import batch
+from netscope.plans import batch, streams
 from netscope.plans.reference_sql import ORACLE_SQL
 from tests.compare import duckdb_views, rows_of_duckdb, rows_of_spark
 from tests.conftest import data_root
@@ -27,7 +27,8 @@ def con(folder):
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_job_matches_reference_sql(spark, folder, con, name):
-    df = getattr(batch, name)(spark, folder)
+    job = getattr(batch, name, None) or getattr(streams, name)
+    df = job(spark, folder)
     got = rows_of_spark(df)
     want = rows_of_duckdb(con, ORACLE_SQL[name])
     assert len(got) == len(want)
