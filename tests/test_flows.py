@@ -1,4 +1,4 @@
-"""Flow typing, spreading and the dense throughput series on hand-worked flows."""
+"""Flow typing, spreading and the dense throughput series on hand-worked flows (made up for the tests)."""
 
 import datetime as dt
 import math

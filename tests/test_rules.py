@@ -1,4 +1,4 @@
-"""Rule-set validation and loading."""
+"""Rule-set validation and loading, on rule tables made up for the tests."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Readers and writers: exact round trips through files."""
+"""Readers and writers: exact round trips through files, on rows made up for the tests."""
 
 import datetime as dt
 import math
