@@ -25,3 +25,21 @@ def test_reports_have_no_python_nodes(spark):
                  "parse_cpu_snapshots", "parse_heartbeats"):
         plan = _plan(getattr(batch, name)(spark, folder))
         assert "Python" not in plan, name
+
+
+def test_dashboard_is_one_scan_and_one_aggregation_shuffle(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    plan = _plan(batch.dashboard_sheets(spark, folder))
+    assert plan.count("FileScan") == 1
+    assert plan.count("Expand") == 1
+    assert plan.count("Exchange hashpartitioning") == 2  # packet dedupe, then the grouping sets
+
+
+def test_sessions_share_the_windowed_shuffle(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    df = batch.pair_sessions(spark, folder)
+    df.write.format("noop").mode("overwrite").save()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    # Parse and dedupe once, one windowed shuffle shared by the summary and
+    # the join, small summary shuffles and the final aggregation.
+    assert final.count("Exchange hashpartitioning") <= 8
