@@ -38,67 +38,83 @@ def _parsed(spark, folder, fields=None):
 # --- packet parsing ---------------------------------------------------------
 
 def parse_packets(spark: SparkSession, folder: str) -> DataFrame:
+    """Five packet fields of every distinct capture line."""
     return _parsed(spark, folder)
 
 
 def typed_packets(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed packets with packet time and length typed."""
     return _typed(spark, folder)
 
 
 def dedupe_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The capture feed without redelivered copies."""
     return packets.dedupe_lines(_lines(spark, folder))
 
 
 def extract_fields(spark: SparkSession, folder: str, rule_set: str = "terse") -> DataFrame:
+    """A named rule set from the rule table applied to every distinct line."""
     loaded = rules.load_rule_set(spark, read_table(spark, folder, "rule_sets"), rule_set)
     return packets.one_per_line(packets.parse_lines(_lines(spark, folder), loaded, keep=("line_id",)))
 
 
 def validate_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rule that cannot be loaded, with the reason."""
     return rules.validate_rules(spark, read_table(spark, folder, "rule_sets"))
 
 
 def extraction_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct line with the packet rules that failed on it."""
     return packets.extraction_errors(_lines(spark, folder))
 
 
 def extract_as_array(spark: SparkSession, folder: str) -> DataFrame:
+    """The five packet fields of each line as one array."""
     return packets.extract_as_array(_lines(spark, folder))
 
 
 def flag_group(spark: SparkSession, folder: str) -> DataFrame:
+    """TCP flags and their dashboard group for every packet."""
     return packets.flag_groups(_lines(spark, folder))
 
 
 def with_destination(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed packets whose destination was extracted."""
     return packets.with_destination(_typed(spark, folder))
 
 
 def filter_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed packets without each sensor's own management SSH traffic."""
     return packets.filter_traffic(_typed(spark, folder), read_table(spark, folder, "sensors"))
 
 
 def own_traffic_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor, the share of packets that are its own management traffic."""
     return packets.own_traffic_share(_typed(spark, folder), read_table(spark, folder, "sensors"))
 
 
 def first_packets(spark: SparkSession, folder: str, n: int = 1000) -> DataFrame:
+    """The first n packets by packet time, numbered."""
     return packets.first_packets(_typed(spark, folder), n)
 
 
 def late_lines(spark: SparkSession, folder: str, delay_seconds: float = 300.0) -> DataFrame:
+    """Lines that arrived more than a delay after their packet time."""
     return packets.late_lines(_lines(spark, folder), delay_seconds)
 
 
 def error_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per sensor, capture date and combination of failed rules."""
     return packets.error_profile(_lines(spark, folder))
 
 
 def cross_sensor_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Identical lines recorded by several sensors on the same date."""
     return packets.cross_sensor_duplicates(_lines(spark, folder))
 
 
 def dns_rule_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The DNS rule set applied to DNS query and reply lines."""
     loaded = rules.load_rule_set(spark, read_table(spark, folder, "rule_sets"), "dns")
     return packets.rule_fields(packets.dns_lines(_lines(spark, folder)), loaded, "value", ("line_id", "sensor"))
 
@@ -111,74 +127,91 @@ def unparsed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the feed and distinct packets."""
     return reports.record_counts(_lines(spark, folder))
 
 
 def length_per_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feed row with the largest length among its copies."""
     return reports.length_per_document(packets.line_lengths(_lines(spark, folder)))
 
 
 # --- reports ----------------------------------------------------------------
 
 def packets_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Packets per source endpoint."""
     return reports.packets_by_source(_parsed(spark, folder, ["source"]))
 
 
 def packets_by_destination(spark: SparkSession, folder: str) -> DataFrame:
+    """Packets per destination endpoint."""
     return reports.packets_by_destination(_parsed(spark, folder, ["destination"]))
 
 
 def packets_by_pair(spark: SparkSession, folder: str) -> DataFrame:
+    """Packets per directed destination and source."""
     return reports.packets_by_pair(_parsed(spark, folder, ["source", "destination"]))
 
 
 def bytes_by_second_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes per second and TCP flag group."""
     return reports.bytes_by_second_flag(_typed(spark, folder, ["time", "flags", "length"]))
 
 
 def cross_filter(spark: SparkSession, folder: str, sources=(), destinations=("203.0.113.10.443",)) -> DataFrame:
+    """Bytes per second and flag group for selected sources and destinations."""
     return reports.cross_filter(_typed(spark, folder), sources, destinations)
 
 
 def top_endpoints(spark: SparkSession, folder: str, side: str = "destination", k: int = 20) -> DataFrame:
+    """The busiest endpoints on one side, ranked."""
     parsed = _parsed(spark, folder, [side])
     counts = reports.packets_by_source(parsed) if side == "source" else reports.packets_by_destination(parsed)
     return reports.top_endpoints(counts, side, k)
 
 
 def ranked_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Sources ranked by packets within each destination."""
     return reports.ranked_pairs(reports.packets_by_pair(_parsed(spark, folder, ["source", "destination"])))
 
 
 def dashboard_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """The four dashboard sheets from one aggregation."""
     return reports.dashboard_sheets(_typed(spark, folder))
 
 
 def bytes_by_host(spark: SparkSession, folder: str) -> DataFrame:
+    """Packets and bytes sent and received per IPv4 host."""
     return reports.bytes_by_host(_typed(spark, folder, ["source", "destination", "length"]))
 
 
 def packets_by_service_port(spark: SparkSession, folder: str) -> DataFrame:
+    """Packets, bytes and distinct sources per destination port."""
     return reports.packets_by_service_port(_typed(spark, folder, ["source", "destination", "length"]))
 
 
 def flag_mix_by_destination(spark: SparkSession, folder: str) -> DataFrame:
+    """Packets per flag group within each destination, with shares."""
     return reports.flag_mix_by_destination(_typed(spark, folder, ["destination", "flags"]))
 
 
 def pair_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Packets, bytes and first and last time per directed endpoint pair."""
     return reports.pair_bytes(_typed(spark, folder, ["time", "source", "destination", "length"]))
 
 
 def packets_per_minute_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
+    """Packets and bytes per sensor and minute."""
     return reports.packets_per_minute_by_sensor(_typed(spark, folder, ["time", "length"]))
 
 
 def fill_seconds(spark: SparkSession, folder: str) -> DataFrame:
+    """Packets per second on a gap-free series."""
     return series.fill_seconds(_typed(spark, folder, ["time"]))
 
 
 def pair_sessions(spark: SparkSession, folder: str, gap_seconds: float = 30.0) -> DataFrame:
+    """Sessions of each directed endpoint pair split by silences longer than the gap."""
     p = (_typed(spark, folder, ["time", "source", "destination", "length"])
          .where(F.col("ts").isNotNull() & F.col("source").isNotNull() & F.col("destination").isNotNull()))
     # Minute buckets keep each window partition small even for the busiest
@@ -191,26 +224,32 @@ def pair_sessions(spark: SparkSession, folder: str, gap_seconds: float = 30.0) -
 
 
 def host_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected components of the host communication graph."""
     return graph.host_components(_typed(spark, folder, ["source", "destination"]))
 
 
 def ingest_lag_by_sensor_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Packets, late packets and exact median and maximum lag per sensor and hour."""
     return lag.ingest_lag_by_sensor_hour(_lines(spark, folder))
 
 
 def approx_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch estimates of lag percentiles per sensor."""
     return lag.approx_lag_quantiles(_lines(spark, folder))
 
 
 def approx_distinct_sources_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct sources per minute of packet time."""
     return approx.approx_distinct_sources_per_minute(_typed(spark, folder, ["time", "source"]))
 
 
 def approx_top_destinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Destinations carrying at least one percent of packets."""
     return approx.approx_top_destinations(_parsed(spark, folder, ["destination"]))
 
 
 def approx_length_quantiles_by_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch quartiles and 99th percentile of length per flag group."""
     return approx.approx_length_quantiles_by_flag(_typed(spark, folder, ["flags", "length"]))
 
 
@@ -221,34 +260,42 @@ def _flow_records(spark, folder):
 
 
 def normalize_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw flow-file column titles and their clean names."""
     return flows.normalize_columns(_flow_records(spark, folder))
 
 
 def typed_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Flow start, duration and byte rate typed from text."""
     return flows.typed_flows(_flow_records(spark, folder))
 
 
 def flows_in_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed flows starting in the analysis range."""
     return flows.flows_in_range(flows.typed_flows(_flow_records(spark, folder)))
 
 
 def drop_missing_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed flows with a usable byte rate."""
     return flows.drop_missing_rate(flows.typed_flows(_flow_records(spark, folder)))
 
 
 def flow_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable flows with end time and duration in seconds."""
     return flows.flow_intervals(flows.typed_flows(_flow_records(spark, folder)))
 
 
 def spread_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per second each flow touches, with its share of bytes."""
     return flows.spread_flows(flows.flow_intervals(flows.typed_flows(_flow_records(spark, folder))))
 
 
 def flow_bytes_per_second(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense per-second flow throughput."""
     return flows.flow_bytes_per_second(flows.typed_flows(_flow_records(spark, folder)))
 
 
 def timestamp_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Gap from each distinct flow start to the next."""
     return flows.timestamp_gaps(flows.typed_flows(_flow_records(spark, folder)))
 
 
@@ -260,14 +307,17 @@ def flow_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flow_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Flow records occurring more than once."""
     return flows.flow_duplicates(_flow_records(spark, folder))
 
 
 def flow_label_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Flows, bytes and distinct sources per hour and label."""
     return flows.flow_label_hourly(flows.type_flow_records(_flow_records(spark, folder)))
 
 
 def busiest_flow_destinations(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """Destination services ranked by flow bytes."""
     return flows.busiest_flow_destinations(flows.type_flow_records(_flow_records(spark, folder)), k)
 
 
@@ -289,26 +339,32 @@ def _cpu(spark, folder):
 
 
 def parse_cpu_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """mpstat snapshots as CPU records."""
     return telemetry.parse_cpu_snapshots(read_table(spark, folder, "cpu_snapshots"))
 
 
 def cpu_usage_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and maximum busy CPU per sensor and minute."""
     return telemetry.cpu_usage_per_minute(_cpu(spark, folder))
 
 
 def parse_heartbeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Heartbeat messages as sensor and UTC beat time."""
     return _beats(spark, folder)
 
 
 def heartbeat_gaps(spark: SparkSession, folder: str, threshold_seconds: float = 60.0) -> DataFrame:
+    """Silences between consecutive heartbeats longer than the threshold."""
     return telemetry.heartbeat_gaps(_beats(spark, folder), threshold_seconds)
 
 
 def sensor_liveness(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's last heartbeat and whether it is silent."""
     return telemetry.sensor_liveness(_beats(spark, folder), read_table(spark, folder, "sensors"))
 
 
 def sensor_health_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Beats, CPU samples, busy CPU and packets per sensor and hour."""
     return telemetry.sensor_health_hourly(_beats(spark, folder), _cpu(spark, folder), _typed(spark, folder, ["time"]),
                                           read_table(spark, folder, "sensors"))
 
@@ -325,26 +381,32 @@ def _files(spark, folder):
 
 
 def reassemble_packets(spark: SparkSession, folder: str) -> DataFrame:
+    """Verbose capture files folded into one record per packet."""
     return verbose.reassemble_packets(_files(spark, folder))
 
 
 def verbose_capture_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Verbose packets with time, endpoints, flags, protocol and IP length."""
     return verbose.verbose_capture_parse(_files(spark, folder))
 
 
 def extract_protocol(spark: SparkSession, folder: str) -> DataFrame:
+    """Protocol number of every verbose header line."""
     return verbose.extract_protocol(_files(spark, folder))
 
 
 def with_packet_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Verbose packet records with a stable identifier."""
     return verbose.with_packet_id(verbose.reassemble_packets(_files(spark, folder)))
 
 
 def capture_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Packets, incomplete packets, orphan lines, time span and IP bytes per file."""
     return verbose.capture_file_summary(_files(spark, folder))
 
 
 def verbose_rule_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The verbose rule set applied to each packet record."""
     loaded = rules.load_rule_set(spark, read_table(spark, folder, "rule_sets"), "verbose")
     return verbose.verbose_rule_fields(_files(spark, folder), loaded)
 
