@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netscope.llm import exact_dedup, language_id
+from netscope.llm import bpe, exact_dedup, language_id
 from netscope.llm.personal_data import BASE_KINDS, find_personal_data, span_text
 from netscope.sources.tables import read_table
 
@@ -34,3 +36,15 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, BASE_KINDS), F.sha2(span_text(base), 256).alias("base_sha256"),
                         span_text(F.col("spans")).alias("spans"))
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's byte-pair ids, and the text that they decode to, as digests.
+
+    ``tokenizers`` is the folder of vocabulary files, by default the one in the
+    environment variable ``TOKENIZER_DIR``.
+    """
+    coder = bpe.load_coder(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = bpe.encode_documents(read_table(spark, folder, "documents"), coder)
+    return bpe.decode_documents(encoded, coder).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
