@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import gc
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import cached_property, lru_cache
 from itertools import chain
 
@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from netscope.llm.text import as_bytes, binary_column, slabs, whole_texts
+from netscope.llm.text import as_bytes, binary_column, gather_lists, laid_out, slabs, whole_texts
 
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # White space on both sides of a cut changes how it is grouped, so such texts are cut by WORD alone.
@@ -162,11 +162,11 @@ class BytePairCoder:
         # A special token's text is never a plain word, as it is cut out first.
         words = sorted(set(chain.from_iterable(cut)).difference(self.special)) + list(self.special)
         plain = len(words) - len(self.special)
-        tokens = _laid_out(self.encode_words([w.encode() for w in words[:plain]]) + [[i] for i in self.special.values()])
+        tokens = laid_out(self.encode_words([w.encode() for w in words[:plain]]) + [[i] for i in self.special.values()])
         numbers = dict(zip(words, range(len(words))))
-        codes, word_ends = _laid_out(cut, numbers.__getitem__)
-        flat, ends = _gather(*tokens, codes)
-        ids, ends = _gather(flat, ends[word_ends], distinct.indices.to_numpy())
+        codes, word_ends = laid_out(cut, numbers.__getitem__)
+        flat, ends = gather_lists(*tokens, codes)
+        ids, ends = gather_lists(flat, ends[word_ends], distinct.indices.to_numpy())
         return ids.astype(np.uint32), ends[chunk_ends]
 
     def _chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -200,19 +200,6 @@ class BytePairCoder:
         return [data[a:b].decode("utf-8", "replace") for a, b in zip(at, at[1:])]
 
 
-def _laid_out(lists: list[list], number: Callable[..., int] = int) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of all items one after another, and where each list starts and ends."""
-    ends = np.concatenate([[0], np.cumsum(np.fromiter(map(len, lists), dtype=np.int64, count=len(lists)))])
-    return np.fromiter(map(number, chain.from_iterable(lists)), dtype=np.int64, count=int(ends[-1])), ends
-
-
-def _gather(flat: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lists numbered by ``codes`` one after another, and where each starts and ends."""
-    sizes = np.diff(ends)[codes]
-    total = np.concatenate([[0], np.cumsum(sizes)])
-    return flat[np.repeat(ends[:-1][codes] - total[:-1], sizes) + np.arange(total[-1])], total
-
-
 @lru_cache(maxsize=2)
 def coder_of(definition: str) -> BytePairCoder:
     """The coder of a vocabulary file's text, built once per process."""

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from netscope.llm import bpe, exact_dedup, language_id
 from netscope.llm.personal_data import BASE_KINDS, find_personal_data, span_text
+from netscope.llm.token_files import read_tokens, word_encoder, write_tokens
+from netscope.operators.util import scratch_path
 from netscope.sources.tables import read_table
 
 
@@ -48,3 +50,12 @@ def byte_pair_round_trip(spark: SparkSession, folder: str, tokenizers: str | Non
     encoded = bpe.encode_documents(read_table(spark, folder, "documents"), coder)
     return bpe.decode_documents(encoded, coder).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """The corpus written as token files and read back: each document's place and a checksum of its ids."""
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    path = scratch_path(spark, "token-files")
+    write_tokens(read_table(spark, folder, "documents"), path, word_encoder(definition), vocabulary=49408, end_id=1)
+    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

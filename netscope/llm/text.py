@@ -7,6 +7,9 @@ empty one; a row without ``doc_id`` cannot be named in a result and is left out.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,3 +49,16 @@ def binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A binary column from its bytes and offsets."""
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [
         None, pa.py_buffer(np.ascontiguousarray(offsets, dtype=np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def laid_out(lists: list[list], number: Callable[..., int] = int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all items one after another, and where each list starts and ends."""
+    ends = np.concatenate([[0], np.cumsum(np.fromiter(map(len, lists), dtype=np.int64, count=len(lists)))])
+    return np.fromiter(map(number, chain.from_iterable(lists)), dtype=np.int64, count=int(ends[-1])), ends
+
+
+def gather_lists(flat: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists numbered by ``codes`` one after another, and where each starts and ends."""
+    sizes = np.diff(ends)[codes]
+    total = np.concatenate([[0], np.cumsum(sizes)])
+    return flat[np.repeat(ends[:-1][codes] - total[:-1], sizes) + np.arange(total[-1])], total
