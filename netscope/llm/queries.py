@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netscope.llm import bpe, exact_dedup, language_id
+from netscope.llm import bpe, exact_dedup, language_id, mixing
 from netscope.llm.personal_data import BASE_KINDS, find_personal_data, span_text
 from netscope.llm.token_files import read_tokens, word_encoder, write_tokens
 from netscope.operators.util import scratch_path
@@ -59,3 +59,14 @@ def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None)
     path = scratch_path(spark, "token-files")
     write_tokens(read_table(spark, folder, "documents"), path, word_encoder(definition), vocabulary=49408, end_id=1)
     return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """What a mix of one and a half times the corpus takes from every document.
+
+    The sources weigh 3, 1 and 2 in turn, in the order of their names.
+    """
+    mix = mixing.plan_mix(read_table(spark, folder, "documents"), mixing.weights_in_turn)
+    taken = mix.pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    return mix.documents.join(taken, "doc_id", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
