@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netscope.llm import bpe, exact_dedup, language_id, mixing
+from netscope.llm.nearest import nearest_vectors
 from netscope.llm.personal_data import BASE_KINDS, find_personal_data, span_text
 from netscope.llm.token_files import read_tokens, word_encoder, write_tokens
 from netscope.operators.util import scratch_path
@@ -70,3 +71,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     taken = mix.pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
     return mix.documents.join(taken, "doc_id", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest embeddings of every twentieth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
