@@ -13,7 +13,7 @@ threshold for rejection is set so that few texts of known languages fall under i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -147,19 +147,14 @@ def _trigram_means(data: np.ndarray, offsets: np.ndarray, scores: np.ndarray) ->
     return out
 
 
-def _predictor(model: LanguageModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = pa.array([*model.languages, UNKNOWN])
-        for batch in batches:
-            known = pc.match_substring_regex(batch["text"], r"\p{L}").to_numpy(zero_copy_only=False)
-            best, score = np.full(len(batch), len(model.languages)), np.zeros(len(batch))
-            if model.languages and len(batch):
-                p = _softmax(_trigram_means(*as_bytes(batch["text"]), model.scores) / model.temperature)
-                best, score = np.where(known, p.argmax(axis=1), best), np.where(known, p.max(axis=1), score)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], names.take(pa.array(best)), pa.array(score)], names=["doc_id", "lang_pred", "score"])
-
-    return predict
+def _predicted(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """For each text the number of its language (the number of languages: none), and the score."""
+    best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
+    if model.languages and len(texts):
+        known = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+        p = _softmax(_trigram_means(*as_bytes(texts), model.scores) / model.temperature)
+        best, score = np.where(known, p.argmax(axis=1), best), np.where(known, p.max(axis=1), score)
+    return best, score
 
 
 def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -168,15 +163,28 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     Texts that are null or hold no letter get ``und`` and a score of 0, and so
     does everything when the model has learned no language.
     """
-    return whole_texts(documents).mapInArrow(_predictor(model), "doc_id long, lang_pred string, score double")
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = pa.array([*model.languages, UNKNOWN])
+        for batch in batches:
+            best, score = _predicted(batch["text"], model)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], names.take(pa.array(best)), pa.array(score)], names=["doc_id", "lang_pred", "score"])
+
+    return whole_texts(documents).mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
 def in_known_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """The documents, with all their columns, whose language the model recognises.
 
-    Rejected are ``und`` and scores under the model's calibrated threshold.
+    Rejected are texts that are null or hold no letter, and scores under the
+    model's calibrated threshold.  A model without languages rejects nothing.
     """
     if not model.languages:
         return documents
-    found = predict_languages(documents, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= model.threshold))
-    return documents.join(found.select("doc_id").distinct(), "doc_id", "left_semi")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best, score = _predicted(pc.fill_null(batch["text"], ""), model)
+            yield batch.filter(pa.array((best < len(model.languages)) & (score >= model.threshold)))
+
+    return documents.mapInArrow(keep, documents.schema)

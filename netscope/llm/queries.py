@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netscope.llm import bpe, exact_dedup, language_id, mixing
+from netscope.llm import bpe, exact_dedup, language_id, mixing, near_dedup
 from netscope.llm.nearest import nearest_vectors
 from netscope.llm.personal_data import BASE_KINDS, find_personal_data, span_text
 from netscope.llm.token_files import read_tokens, word_encoder, write_tokens
@@ -77,3 +77,8 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty nearest embeddings of every twentieth one."""
     vectors = read_table(spark, folder, "embeddings")
     return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their shingles, directly or over others."""
+    return near_dedup.near_duplicate_groups(read_table(spark, folder, "documents"), percent=85)
