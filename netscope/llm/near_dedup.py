@@ -32,8 +32,6 @@ MANTISSA_BITS = 10
 BAND = 5
 BANDS = BUCKETS // BAND
 BLOCK = 256
-# Sets this large have mostly filled buckets, so that their sketches estimate well.
-SKETCHED = 4 * BUCKETS
 # Five standard deviations of the estimate from 128 registers.
 MARGIN = 0.17
 
@@ -102,28 +100,37 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return (np.concatenate(out) if out else np.zeros(0, dtype=np.uint64)), np.concatenate([[0], np.cumsum(sizes)])
 
 
+def _registers(least: np.ndarray) -> np.ndarray:
+    """Smallest hashes as 16 bits: the number of leading zeros and the first bits after the leading one."""
+    least = least | np.uint64(1)
+    zeros = (64 - np.frexp(least.astype(np.float64))[1]).clip(0, 62).astype(np.uint64)
+    mantissa = (least << zeros << np.uint64(1)) >> np.uint64(64 - MANTISSA_BITS)
+    return (zeros << np.uint64(MANTISSA_BITS) | mantissa).astype(np.uint16)
+
+
 def sketches(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One row of 128 registers for each set, from its sorted hashes.
 
-    An empty bucket takes the register of the next filled one, so that small
-    sets have full sketches too.  Sets without shingles get zeros.
+    A bucket without hashes keeps the smallest of all the set's hashes after
+    mixing them anew, so that small sets have full sketches too, and any register
+    of two sets is equal with the probability of their similarity.  Sets without
+    shingles get zeros.
     """
-    n = len(ends) - 1
-    owner = np.repeat(np.arange(n), np.diff(ends))
-    cell = owner * BUCKETS + (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+    sizes = np.diff(ends)
+    cell = np.repeat(np.arange(len(sizes)), sizes) * BUCKETS + (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
     least = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]])) if len(cell) else np.zeros(0, dtype=np.int64)
-    rest = hashes[least] << np.uint64(BUCKET_BITS) | np.uint64(1)
-    zeros = (64 - np.frexp(rest.astype(np.float64))[1]).clip(0, 62).astype(np.uint64)
-    mantissa = (rest << zeros << np.uint64(1)) >> np.uint64(64 - MANTISSA_BITS)
-    registers = np.zeros(n * BUCKETS, dtype=np.uint16)
-    registers[cell[least]] = (zeros << np.uint64(MANTISSA_BITS) | mantissa).astype(np.uint16)
-    filled = np.zeros(n * BUCKETS, dtype=bool)
-    filled[cell[least]] = True
-    filled = filled.reshape(n, BUCKETS)
-    # The nearest filled bucket to the right, around the end.
-    place = np.where(np.tile(filled, 2), np.arange(2 * BUCKETS), 2 * BUCKETS)
-    place = np.minimum.accumulate(place[:, ::-1], axis=1)[:, ::-1][:, :BUCKETS] % BUCKETS
-    return np.take_along_axis(registers.reshape(n, BUCKETS), place, axis=1)
+    registers = np.zeros(len(sizes) * BUCKETS, dtype=np.uint16)
+    registers[cell[least]] = _registers(hashes[least] << np.uint64(BUCKET_BITS))
+    empty = np.repeat(sizes > 0, BUCKETS)
+    empty[cell[least]] = False
+    empty = np.flatnonzero(empty)
+    work = np.concatenate([[0], np.cumsum(sizes[empty // BUCKETS])])
+    for lo, hi in slabs(work, 1 << 20):
+        own, n = empty[lo:hi], np.diff(work[lo:hi + 1])
+        at = np.arange(work[hi] - work[lo]) + np.repeat(ends[own // BUCKETS] - (work[lo:hi] - work[lo]), n)
+        seeds = _mixed((own % BUCKETS + 1).astype(np.uint64))
+        registers[own] = _registers(np.minimum.reduceat(_mixed(hashes[at] ^ np.repeat(seeds, n)), work[lo:hi] - work[lo]))
+    return registers.reshape(-1, BUCKETS)
 
 
 def band_keys(registers: np.ndarray) -> np.ndarray:
@@ -193,8 +200,7 @@ def linked_pairs(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list
         if not len(others):
             continue
         likely = estimate(registers[others], registers[i])
-        keep = (likely >= percent / 100 - MARGIN) | (sizes[i] < SKETCHED)
-        others, likely = others[keep], likely[keep]
+        others, likely = others[likely >= percent / 100 - MARGIN], likely[likely >= percent / 100 - MARGIN]
         for j in others[np.argsort(-likely, kind="stable")]:
             if groups.root(int(i)) == groups.root(int(j)):
                 continue
