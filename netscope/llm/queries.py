@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from netscope.llm import bpe, exact_dedup, language_id, mixing, near_dedup
 from netscope.llm.nearest import nearest_vectors
 from netscope.llm.personal_data import BASE_KINDS, find_personal_data, span_text
+from netscope.llm.suffix_dedup import without_repeated_passages
 from netscope.llm.token_files import read_tokens, word_encoder, write_tokens
 from netscope.operators.util import scratch_path
 from netscope.sources.tables import read_table
@@ -82,3 +83,9 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 percent of their shingles, directly or over others."""
     return near_dedup.near_duplicate_groups(read_table(spark, folder, "documents"), percent=85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of documents before it."""
+    return without_repeated_passages(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
