@@ -29,8 +29,8 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 # White space on both sides of a cut changes how it is grouped, so such texts are cut by WORD alone.
 _ANY = r"[\s\x0B\x1C-\x1F\x{85}\p{Z}]"
 SPACE_RUN = f"{_ANY} | {_ANY}"
-REMEMBERED = 1 << 20
-SLAB = 1 << 26
+REMEMBERED = 1 << 19
+SLAB = 8 << 20
 
 
 def _byte_signs() -> dict[str, int]:
@@ -122,10 +122,11 @@ class BytePairCoder:
                 for start in chain((likely,), range(end - 1, max(-1, end - longest - 1), -1)):
                     token = find(word[start:end])
                     if token is not None:
-                        pair = (last[start - 1] if start else -1, token)
+                        left = last[start - 1] if start else -1
+                        pair = left << 32 | token
                         ok = fits.get(pair)
                         if ok is None:
-                            ok = fits[pair] = fit(*pair)
+                            ok = fits[pair] = fit(left, token)
                         if ok:
                             last.append(token)
                             first.append(start)
@@ -141,7 +142,7 @@ class BytePairCoder:
         return out
 
     @cached_property
-    def _fits(self) -> dict[tuple[int, int], bool]:
+    def _fits(self) -> dict[int, bool]:
         return {}
 
     def _fit(self, left: int, right: int) -> bool:
@@ -165,9 +166,10 @@ class BytePairCoder:
         tokens = laid_out(self.encode_words([w.encode() for w in words[:plain]]) + [[i] for i in self.special.values()])
         numbers = dict(zip(words, range(len(words))))
         codes, word_ends = laid_out(cut, numbers.__getitem__)
-        flat, ends = gather_lists(*tokens, codes)
+        del cut, words, numbers
+        flat, ends = gather_lists(tokens[0].astype(np.uint32), tokens[1], codes)
         ids, ends = gather_lists(flat, ends[word_ends], distinct.indices.to_numpy())
-        return ids.astype(np.uint32), ends[chunk_ends]
+        return ids, ends[chunk_ends]
 
     def _chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Texts cut before single spaces, which never divides a word; the others stay whole."""
@@ -219,11 +221,13 @@ def encode_documents(documents: DataFrame, coder: BytePairCoder) -> DataFrame:
     have none.  Special tokens spelled out in a text get their own id.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gc.disable()  # millions of small lists without cycles, which the collector would scan again and again
         for batch in batches:
             offsets = as_bytes(batch["text"])[1]
             for lo, hi in slabs(offsets, SLAB):
+                gc.disable()  # millions of small lists without cycles, which the collector would scan again and again
                 ids, ends = coder.encode(batch["text"].slice(lo, hi - lo))
+                gc.enable()
+                pa.default_memory_pool().release_unused()
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(lo, hi - lo), pa.array(np.diff(ends)), binary_column(ids.view(np.uint8), ends * 4)],
                     names=["doc_id", "n_tokens", "ids"])

@@ -61,4 +61,7 @@ def gather_lists(flat: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> tuple
     """The lists numbered by ``codes`` one after another, and where each starts and ends."""
     sizes = np.diff(ends)[codes]
     total = np.concatenate([[0], np.cumsum(sizes)])
-    return flat[np.repeat(ends[:-1][codes] - total[:-1], sizes) + np.arange(total[-1])], total
+    kind = np.int32 if max(total[-1], len(flat)) < 1 << 31 else np.int64
+    at = np.repeat((ends[:-1][codes] - total[:-1]).astype(kind), sizes)
+    at += np.arange(total[-1], dtype=kind)
+    return flat[at], total
