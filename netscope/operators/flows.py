@@ -135,12 +135,17 @@ def drop_missing_rate(flows: DataFrame) -> DataFrame:
     return flows.where(F.col("flow_bytes_per_s").isNotNull() & ~F.isnan(F.col("flow_bytes_per_s")))
 
 
+def _end(start: Column, millis: Column) -> Column:
+    """The end of a flow; null when its duration leads beyond the years that a timestamp can hold."""
+    micros = F.try_add(F.unix_micros(start), F.try_multiply(millis.cast("long"), F.lit(1000).cast("long")))
+    return F.when(micros.between(-62135596800000000, 253402300799999999), F.timestamp_micros(micros))
+
+
 def flow_intervals(flows: DataFrame, lo: str = DEFAULT_RANGE[0], hi: str = DEFAULT_RANGE[1]) -> DataFrame:
     """Usable flows with their end time and duration in seconds."""
     kept = drop_missing_rate(flows_in_range(flows, lo, hi)).where(F.col("flow_duration").isNotNull())
-    return kept.select(
-        "flow_id", "timestamp",
-        F.timestamp_micros(F.unix_micros(F.col("timestamp")) + F.col("flow_duration") * 1000).alias("end_timestamp"),
+    return kept.withColumn("_end", _end(F.col("timestamp"), F.col("flow_duration"))).where(F.col("_end").isNotNull()).select(
+        "flow_id", "timestamp", F.col("_end").alias("end_timestamp"),
         (F.col("flow_duration") / F.lit(1000.0)).alias("delta"),
         "flow_bytes_per_s",
     )
@@ -172,9 +177,14 @@ def bytes_per_second(shares: DataFrame) -> DataFrame:
 
 
 def flow_bytes_per_second(flows: DataFrame, lo: str = DEFAULT_RANGE[0], hi: str = DEFAULT_RANGE[1]) -> DataFrame:
-    """Dense throughput series from the first start second to the last end second."""
-    sums = bytes_per_second(spread_flows(flow_intervals(flows, lo, hi)))
-    return fill_series(sums, "flow_bytes", 0.0)
+    """Dense throughput series from the first start second to the last end second.
+
+    Flows that end before they start carry no bytes but count for the range.
+    """
+    intervals = flow_intervals(flows, lo, hi)
+    s0, s1, _ = _second_bounds(intervals)
+    bounds = intervals.agg(F.min(s0).alias("lo"), F.max(s1).alias("hi"))
+    return fill_series(bytes_per_second(spread_flows(intervals)), "flow_bytes", 0.0, bounds)
 
 
 def timestamp_gaps(flows: DataFrame, bucket: str = "day") -> DataFrame:
@@ -190,11 +200,11 @@ def reject_reason(lo: str = DEFAULT_RANGE[0], hi: str = DEFAULT_RANGE[1]) -> Col
     dur = parse_long(F.col("flow_duration"))
     rate = parse_double(F.col("flow_bytes_per_s"))
     in_range = (ts >= _ts(lo)) & (ts < _ts(hi))
-    end = F.timestamp_micros(F.unix_micros(ts) + dur * 1000)
+    end = _end(ts, dur)
     backward = F.date_trunc("second", end) < F.date_trunc("second", ts)
     return (F.when(ts.isNull(), F.lit("bad timestamp"))
             .when(~in_range, F.lit(None))
-            .when(dur.isNull(), F.lit("bad duration"))
+            .when(dur.isNull() | end.isNull(), F.lit("bad duration"))
             .when(rate.isNull() | F.isnan(rate), F.lit("missing rate"))
             .when(backward, F.lit("backward")))
 

@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from netscope.functions.endpoints import host_of
 from netscope.operators.util import reliable_checkpoint
 
-MAX_ROUNDS = 64
-
 
 def _undirected(df: DataFrame, a: str, b: str) -> DataFrame:
     return (df.where(F.col(a) != F.col(b))
@@ -53,18 +51,16 @@ def _is_star_forest(e: DataFrame) -> bool:
     return per.where(((F.col("c") == 1) & (F.col("l") >= 1)) | (F.col("l") > 1)).limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """``vertex, component`` (smallest vertex of its component) for every vertex.
 
     ``edges`` has columns ``a, b``; ``vertices`` has column ``v``.
     """
     e = reliable_checkpoint(_undirected(edges, "a", "b"))
-    for _ in range(max_rounds):
+    while True:
         e = reliable_checkpoint(_small_star(_large_star(e)))
         if _is_star_forest(e):
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     both = e.select(F.col("a").alias("v"), F.col("b").alias("w")).unionByName(
         e.select(F.col("b").alias("v"), F.col("a").alias("w")))
     label = both.groupBy("v").agg(F.min("w").alias("_m")).select("v", F.least("v", "_m").alias("component"))

@@ -17,7 +17,6 @@ from netscope.functions.flags import flag_group
 from netscope.functions.text import first_group, strip_trailing_ws
 from netscope.functions.times import as_timestamp, seconds_between, time_of_day_on_date
 from netscope.operators.rules import PACKET_FIELDS, PACKET_RULES, errors_column, extract_fields
-from netscope.operators.util import broadcast_if_small
 
 LINE_COLUMNS = ("line_id", "sensor", "capture_date", "received_at", "value")
 
@@ -125,8 +124,7 @@ def _own_traffic(packets: DataFrame, sensors: DataFrame) -> DataFrame:
 
     ``own`` is null when the sensor has no management address.
     """
-    mgmt = broadcast_if_small(
-        sensors.select("sensor", "mgmt_ip", F.col("ssh_port").cast("string").alias("ssh_port")))
+    mgmt = sensors.select("sensor", "mgmt_ip", F.col("ssh_port").cast("string").alias("ssh_port"))
     joined = packets.join(mgmt, "sensor", "left")
 
     def side(e):
@@ -173,14 +171,9 @@ def first_packets(packets: DataFrame, n: int = 1000) -> DataFrame:
 
 def packet_lags(lines: DataFrame) -> DataFrame:
     """Deduplicated lines with packet time and arrival lag in seconds."""
-    parsed = one_per_line(lines.select(
-        "line_id", "sensor", "capture_date",
-        as_timestamp(F.col("received_at")).alias("received_at"),
-        F.col("value")))
-    time_rule = PACKET_RULES[0]
-    ts = time_of_day_on_date(F.col("capture_date"), first_group(F.col("value"), time_rule.pattern))
-    return (parsed.select("line_id", "sensor", "received_at", ts.alias("ts"))
-            .where(F.col("ts").isNotNull())
+    ts = time_of_day_on_date(F.col("capture_date"), first_group(F.col("value"), PACKET_RULES[0].pattern))
+    timed = lines.select("line_id", "sensor", as_timestamp(F.col("received_at")).alias("received_at"), ts.alias("ts"))
+    return (one_per_line(timed.where(F.col("ts").isNotNull()))
             .withColumn("lag", seconds_between(F.col("ts"), F.col("received_at"))))
 
 

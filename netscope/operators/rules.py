@@ -11,9 +11,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from netscope.functions.text import first_group
 
@@ -42,15 +41,9 @@ PACKET_FIELDS = tuple(r.name for r in PACKET_RULES)
 NO_MATCH = "no match"
 RESERVED_NAMES = ("errors",)
 _NAME_PATTERN = r"^[a-z0-9_]+$"
-# Rule tables are configuration; refuse to load absurdly large ones.
-MAX_RULES_PER_SET = 1000
-
-INVALID_RULE_SCHEMA = T.StructType([
-    T.StructField("rule_set", T.StringType()),
-    T.StructField("position", T.IntegerType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("reason", T.StringType()),
-])
+# Escaped signs, quoted text and character classes, where a bracket opens no group.
+_LITERALS = r"(?s)\\Q.*?(?:\\E|$)|\\.|\[\^?\]?(?:\\.|[^\]\\])*\]"
+_GROUP = r"\((?!\?)|\(\?<[A-Za-z]"
 
 
 class InvalidRuleSet(ValueError):
@@ -79,77 +72,32 @@ def errors_column(names) -> Column:
     return F.array_compact(F.array(*entries))
 
 
-def _compiles(spark: SparkSession, pattern: str) -> tuple[bool, int]:
-    """Compile with the JVM's regex engine, the one that will run the rule."""
-    jvm = spark.sparkContext._jvm
-    try:
-        compiled = jvm.java.util.regex.Pattern.compile(pattern)
-    except Exception:
-        return False, 0
-    return True, compiled.matcher("").groupCount()
-
-
-def check_rules(spark: SparkSession, rows) -> list[tuple[str, int, str, str]]:
-    """Validate ``(rule_set, position, name, pattern)`` tuples.
+def validate_rules(rule_sets: DataFrame) -> DataFrame:
+    """Every invalid rule of every set: ``rule_set, position, name, reason``.
 
-    Returns ``(rule_set, position, name, reason)`` for each invalid rule, the
-    first reason that applies: bad pattern, no group, reserved name, bad name,
-    duplicate name (already used at a lower position in the same set).
+    The reason is the first that applies: bad pattern, no group, reserved name,
+    bad name, duplicate name (already used at a lower position in the same set).
+    Patterns are compiled by the regex engine that will run them.
     """
-    import re
-
-    name_ok = re.compile(_NAME_PATTERN)
-    bad = []
-    seen: dict[str, set[str]] = {}
-    for rule_set, position, name, pattern in sorted(rows, key=lambda r: (r[0], r[1])):
-        used = seen.setdefault(rule_set, set())
-        ok, groups = _compiles(spark, pattern)
-        if not ok:
-            reason = "bad pattern"
-        elif groups < 1:
-            reason = "no group"
-        elif name in RESERVED_NAMES:
-            reason = "reserved name"
-        elif name is None or not name_ok.match(name):
-            reason = "bad name"
-        elif name in used:
-            reason = "duplicate name"
-        else:
-            reason = None
-        if name is not None:
-            used.add(name)
-        if reason:
-            bad.append((rule_set, position, name, reason))
-    return bad
-
-
-def _collect_rules(rule_sets: DataFrame, rule_set: str | None = None):
-    df = rule_sets.select("rule_set", "position", "name", "pattern").distinct()
-    if rule_set is not None:
-        df = df.where(F.col("rule_set") == rule_set)
-    rows = df.limit(MAX_RULES_PER_SET + 1).collect()
-    if len(rows) > MAX_RULES_PER_SET and rule_set is not None:
-        raise InvalidRuleSet(f"rule set {rule_set!r} has more than {MAX_RULES_PER_SET} rules")
-    return [(r["rule_set"], r["position"], r["name"], r["pattern"]) for r in rows]
-
-
-def validate_rules(spark: SparkSession, rule_sets: DataFrame) -> DataFrame:
-    """Every invalid rule of every set, with the reason it cannot be loaded.
-
-    Rule tables are small configuration; patterns are compiled by the JVM
-    regex engine on the driver, exactly as the executors will compile them.
-    """
-    bad = check_rules(spark, _collect_rules(rule_sets))
-    return spark.createDataFrame(bad, INVALID_RULE_SCHEMA)
-
-
-def load_rule_set(spark: SparkSession, rule_sets: DataFrame, rule_set: str) -> tuple[Rule, ...]:
+    rules = rule_sets.select("rule_set", "position", "name", "pattern").distinct()
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), F.col("pattern"))
+    first = F.min("position").over(Window.partitionBy("rule_set", "name"))
+    reason = (F.when(compiled.isNull(), "bad pattern")
+              .when(~F.regexp_replace("pattern", _LITERALS, "").rlike(_GROUP), "no group")
+              .when(F.col("name").isin(*RESERVED_NAMES), "reserved name")
+              .when(F.col("name").isNull() | ~F.col("name").rlike(_NAME_PATTERN), "bad name")
+              .when(first < F.col("position"), "duplicate name"))
+    return rules.select("rule_set", "position", "name", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def load_rule_set(rule_sets: DataFrame, rule_set: str) -> tuple[Rule, ...]:
     """The rules of one set in position order; raises if any rule is invalid."""
-    rows = _collect_rules(rule_sets, rule_set)
+    own = rule_sets.where(F.col("rule_set") == rule_set)
+    rows = own.select("position", "name", "pattern").distinct().orderBy("position").collect()
     if not rows:
         raise InvalidRuleSet(f"rule set {rule_set!r} is empty or missing")
-    bad = check_rules(spark, rows)
+    bad = validate_rules(own).orderBy("position").collect()
     if bad:
-        detail = ", ".join(f"{p}:{n!r} {reason}" for _, p, n, reason in bad)
+        detail = ", ".join(f"{r.position}:{r.name!r} {r.reason}" for r in bad)
         raise InvalidRuleSet(f"rule set {rule_set!r} has invalid rules: {detail}")
-    return tuple(Rule(n, p) for _, _, n, p in sorted(rows, key=lambda r: r[1]))
+    return tuple(Rule(r.name, r.pattern) for r in rows)

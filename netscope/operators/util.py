@@ -3,39 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Dimension tables at or below this many rows are broadcast to every task.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
-
-    Counting stops at ``max_rows + 1`` rows; larger tables are returned as they
-    are and join by shuffle (or by adaptive execution's own size check).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
 
 def checkpoint_dir(spark) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster it must be set (it has to be visible to every executor).  A
-    ``local[...]`` session without one gets a fresh private folder, since all
-    of its tasks share one machine.
+    Where it is unset, a folder under the warehouse serves, which all executors
+    can see as well.
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
-        if not d and sc.master.startswith("local"):
-            import tempfile
-
-            d = tempfile.mkdtemp(prefix="netscope-checkpoint-")
         if not d:
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+            d = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
         sc.setCheckpointDir(d)
         d = sc.getCheckpointDir()
     return d

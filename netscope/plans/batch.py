@@ -54,13 +54,13 @@ def dedupe_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_fields(spark: SparkSession, folder: str, rule_set: str = "terse") -> DataFrame:
     """A named rule set from the rule table applied to every distinct line."""
-    loaded = rules.load_rule_set(spark, read_table(spark, folder, "rule_sets"), rule_set)
+    loaded = rules.load_rule_set(read_table(spark, folder, "rule_sets"), rule_set)
     return packets.one_per_line(packets.parse_lines(_lines(spark, folder), loaded, keep=("line_id",)))
 
 
 def validate_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Every rule that cannot be loaded, with the reason."""
-    return rules.validate_rules(spark, read_table(spark, folder, "rule_sets"))
+    return rules.validate_rules(read_table(spark, folder, "rule_sets"))
 
 
 def extraction_errors(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +115,7 @@ def cross_sensor_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def dns_rule_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The DNS rule set applied to DNS query and reply lines."""
-    loaded = rules.load_rule_set(spark, read_table(spark, folder, "rule_sets"), "dns")
+    loaded = rules.load_rule_set(read_table(spark, folder, "rule_sets"), "dns")
     return packets.rule_fields(packets.dns_lines(_lines(spark, folder)), loaded, "value", ("line_id", "sensor"))
 
 
@@ -407,7 +407,7 @@ def capture_file_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def verbose_rule_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The verbose rule set applied to each packet record."""
-    loaded = rules.load_rule_set(spark, read_table(spark, folder, "rule_sets"), "verbose")
+    loaded = rules.load_rule_set(read_table(spark, folder, "rule_sets"), "verbose")
     return verbose.verbose_rule_fields(_files(spark, folder), loaded)
 
 

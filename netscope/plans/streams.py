@@ -61,7 +61,7 @@ def stream_fan_out(spark: SparkSession, folder: str) -> DataFrame:
     out, ck = _paths(spark, "stream_fan_out")
     sink = BatchFolders(out, preview_rows=10)
     run(jobs.packet_stream(_lines(spark, folder)).writeStream.foreachBatch(sink).option("checkpointLocation", ck))
-    return read_batch_folders(spark, out)
+    return read_batch_folders(spark, out, PACKET_SCHEMA)
 
 
 def packet_stream_to_json(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,18 +27,19 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 
 def read_packets_json(spark: SparkSession, path: str) -> DataFrame:
-    """Packets saved as a JSON array with one object per line, closed or not.
+    """Packets saved as a JSON array closed or not.
 
     The array may be unclosed (``[`` then one ``object,`` per line), which a
     JSON parser rejects as a whole; read line by line instead, drop the
-    bracket lines and the trailing comma, and parse each object.  ``errors``
+    brackets and the trailing comma, and parse each line's objects.  ``errors``
     is not loaded.
     """
     lines = spark.read.option("lineSep", "\n").text(path)
-    obj = F.regexp_replace(F.col("value"), r"^\s*\[?\s*|\s*[,\]]?\s*$", "")
-    d = lines.select(obj.alias("o")).where(F.col("o").startswith("{"))
+    # A line with several objects is an array once its own bracket and comma are gone.
+    objects = F.concat(F.lit("["), F.regexp_replace(F.col("value"), r"^\s*\[?\s*,?|,?\s*\]?\s*,?\s*$", ""), F.lit("]"))
     schema = T.StructType([f for f in PACKET_JSON_SCHEMA.fields if f.name != "errors"])
-    return d.select(F.from_json("o", schema).alias("p")).select("p.*")
+    return (lines.where(F.contains("value", F.lit("{")))
+            .select(F.explode(F.from_json(objects, T.ArrayType(schema))).alias("p")).select("p.*"))
 
 
 def packets_as_unclosed_array(df: DataFrame) -> DataFrame:

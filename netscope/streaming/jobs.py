@@ -2,7 +2,7 @@
 
 Stateless parsing reuses the batch operators unchanged.  Stateful jobs keep
 event-time state keyed by what they count: dedupe state on ``line_id``
-bounded by a watermark on packet time, and aggregates keyed by time bucket.
+and aggregates keyed by time bucket, without a watermark unless one is asked for.
 """
 
 from __future__ import annotations
@@ -19,10 +19,6 @@ from netscope.operators.rules import PACKET_FIELDS, PACKET_RULES, errors_column
 
 PACKET_COLUMNS = ("line_id", "sensor", "capture_date") + PACKET_FIELDS
 
-# Packets may arrive up to three days after their packet time; state for
-# deduplication and per-second sums is kept this long past the newest packet.
-DEFAULT_LATENESS = "4 days"
-
 
 def packet_stream(lines: DataFrame) -> DataFrame:
     """Every incoming line parsed (copies kept): line_id, sensor, capture_date and the five fields."""
@@ -58,22 +54,32 @@ def _packet_time(lines: DataFrame) -> DataFrame:
     return lines.select("line_id", ts.alias("ts"), "value")
 
 
-def bytes_by_second_flag_stream(lines: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def _once(packets: DataFrame, lateness: str | None) -> DataFrame:
+    """One row per ``line_id``, however late.
+
+    With ``lateness``, keys are forgotten and packets dropped once the newest
+    packet time is so far ahead, which a single future-dated packet can cause.
+    """
+    if lateness is None:
+        return packets.dropDuplicates(["line_id"])
+    return packets.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["line_id"])
+
+
+def bytes_by_second_flag_stream(lines: DataFrame, lateness: str | None = None) -> DataFrame:
     """Bytes per second and flag group on the live feed, by packet time (update mode)."""
     d = _packet_time(lines).select(
         "line_id", "ts",
         flag_group(first_group(F.col("value"), PACKET_RULES[3].pattern)).alias("flag_group"),
         first_group(F.col("value"), PACKET_RULES[4].pattern).try_cast("long").alias("length"))
-    d = d.where(F.col("ts").isNotNull()).withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["line_id"])
+    d = _once(d.where(F.col("ts").isNotNull()), lateness)
     return (d.groupBy(F.window("ts", "1 second"), "flag_group").agg(F.sum("length").alias("bytes"))
             .select(F.col("window.start").alias("second"), "flag_group", "bytes"))
 
 
-def packets_by_source_minute_stream(lines: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def packets_by_source_minute_stream(lines: DataFrame, lateness: str | None = None) -> DataFrame:
     """Distinct packets per source endpoint and one-minute window (update mode)."""
     d = _packet_time(lines).select("line_id", "ts", first_group(F.col("value"), PACKET_RULES[1].pattern).alias("source"))
-    d = (d.where(F.col("ts").isNotNull() & F.col("source").isNotNull())
-         .withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["line_id"]))
+    d = _once(d.where(F.col("ts").isNotNull() & F.col("source").isNotNull()), lateness)
     return (d.groupBy(F.window("ts", "1 minute"), "source").agg(F.count(F.lit(1)).alias("packets"))
             .select(F.col("window.start").alias("minute"), "source", "packets"))
 

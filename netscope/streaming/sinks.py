@@ -7,6 +7,7 @@ batch id, so a retried batch replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -88,11 +89,19 @@ class BatchFolders:
 
 
 def read_batch_folders(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
-    """All rows written by :class:`BatchFolders` (without the batch id)."""
+    """All rows written by :class:`BatchFolders` (without the batch id).
+
+    With a ``schema``, a stream that has written nothing yet reads as no rows.
+    """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.format(fmt).load(path)
+    try:
+        df = reader.format(fmt).load(path)
+    except AnalysisException as e:
+        if schema is None or e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
     return df.drop("batch_id") if "batch_id" in df.columns else df
 
 

@@ -70,3 +70,12 @@ def test_timestamp_gaps(spark):
            .orderBy("timestamp").collect()]
     assert got[0] == (dt.datetime(2024, 3, 5, 9, 0, 0), 1.0)
     assert got[-1][1] is None and len(got) == 8
+
+
+def test_range_of_backward_flows_and_oversized_durations(spark):
+    # Made-up flows: one of a second, one that ends before it starts, one longer than any timestamp can hold.
+    rows = [("a", "2024-03-05 10:00:05", 1000, 10.0), ("b", "2024-03-05 10:00:03", -2000, 5.0), ("c", "2024-03-05 10:00:00", 2**62, 5.0)]
+    typed = spark.createDataFrame(rows, "flow_id string, t string, flow_duration long, flow_bytes_per_s double").selectExpr(
+        "flow_id", "timestamp(t) timestamp", "flow_duration", "flow_bytes_per_s")
+    series = flows.flow_bytes_per_second(typed, "2024-03-05", "2024-03-06").orderBy("second").collect()
+    assert [(r.second.second, r.flow_bytes) for r in series] == [(3, 0.0), (4, 0.0), (5, 5.0), (6, 5.0)]

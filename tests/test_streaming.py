@@ -90,3 +90,23 @@ def test_timed_run_stops_cleanly(spark, tmp_dir):
     assert not q.isActive
     n = spark.read.parquet(f"{tmp_dir}/o").count()
     assert 0 < n <= len(made_up_feed())
+
+
+def test_an_empty_feed_gives_an_empty_result(spark, tmp_dir):
+    lines = "line_id long, sensor string, capture_date date, received_at timestamp, value string"
+    spark.createDataFrame([], lines).write.parquet(f"{tmp_dir}/packet_lines.parquet")
+    from netscope.plans import streams
+    assert streams.stream_fan_out(spark, tmp_dir).count() == 0
+    assert streams.packet_stream_to_json(spark, tmp_dir).count() == 0
+
+
+def test_late_and_future_dated_packets_are_counted(spark, tmp_dir):
+    import datetime as dt
+    from netscope.plans import streams
+    # Made-up packets: one dated years ahead arrives first, one eleven days late last.
+    for i, day in enumerate([dt.date(2031, 1, 1), dt.date(2024, 3, 20), dt.date(2024, 3, 9)]):
+        row = (i, "s", day, dt.datetime(2024, 3, 20), "10:00:00.000001 IP 10.0.0.1.5 > 10.0.0.2.80: Flags [S], length 7")
+        spark.createDataFrame([row], "line_id long, sensor string, capture_date date, received_at timestamp, value string").coalesce(1).write.mode(
+            "append").parquet(f"{tmp_dir}/packet_lines.parquet")
+    got = streams.stream_bytes_by_second_flag(spark, tmp_dir).collect()
+    assert sorted((r.second.date(), r.bytes) for r in got) == [(dt.date(2024, 3, 9), 7), (dt.date(2024, 3, 20), 7), (dt.date(2031, 1, 1), 7)]
