@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netscope.llm import bpe, exact_dedup, language_id, mixing, near_dedup
+from netscope.llm.chats import rendered_chats
 from netscope.llm.nearest import nearest_vectors
 from netscope.llm.personal_data import BASE_KINDS, find_personal_data, span_text
 from netscope.llm.suffix_dedup import without_repeated_passages
@@ -89,3 +90,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages of documents before it."""
     return without_repeated_passages(read_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The logged conversations as texts, without snapshots of unfinished ones."""
+    return rendered_chats(read_table(spark, folder, "conversations"))
