@@ -3,14 +3,16 @@
 A full suffix array of a corpus would hold a number for every byte.  Most bytes
 don't repeat, so the work is narrowed first without losing any match: of every
 ``LENGTH`` consecutive bytes, the short string with the smallest hash is an
-anchor, and two equal passages have equal anchors.  Around the anchors that
-occur in several documents lie all passages that may repeat; equal surroundings
-are kept once, with the smallest document that has them.
-
-Shards of these surroundings are sorted by induced sorting: suffixes are
-classified, the leftmost-smaller substrings sorted (recursively where names
-repeat), and all other suffixes induced from them in linear time.  Common
-prefixes, computed in the order of the text, then tell which passages repeat.
+anchor, and two equal passages have equal anchors.  All passages that hold an
+anchor lie within its surroundings.  Where a smaller document has the same
+surroundings, told by a 64-bit fingerprint, they go as a whole.  What is left to
+judge are the first surroundings of each kind, at anchors that have several:
+there the edges of shared passages lie.
+
+Shards of these, trimmed to what they share, are sorted by induced sorting:
+suffixes are classified, the leftmost-smaller substrings sorted (recursively
+where names repeat), and all other suffixes induced from them in linear time.
+Common prefixes, computed in the order of the text, then tell which passages repeat.
 """
 
 from __future__ import annotations
@@ -22,12 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netscope.llm.text import as_bytes, binary_column, whole_texts
-from netscope.operators.util import reliable_checkpoint, scratch_path
+from netscope.llm.text import as_bytes, binary_column, laid_out, slabs, whole_texts
+from netscope.operators.util import scratch_path
 
 LENGTH = 50
-ANCHOR = 26
+ANCHOR = 20
 BUCKET_BYTES = 1 << 24
+BEFORE = LENGTH - ANCHOR
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -111,13 +114,16 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, most: int = LENGTH) ->
     return shared
 
 
-def anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of one text's anchors: every passage of ``LENGTH`` bytes holds one at least."""
+def anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of one text's anchors and of their surroundings, and their places.
+
+    Every passage of ``LENGTH`` bytes holds an anchor at least.
+    """
     if len(text) < LENGTH:
-        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
     sums = np.concatenate([[np.uint64(0)], np.cumsum((text + np.uint64(1)) * _powers(_BASE, len(text)), dtype=np.uint64)])
-    grams = (sums[ANCHOR:] - sums[:-ANCHOR]) * _powers(_INVERSE, len(text))[:len(text) - ANCHOR + 1]
-    grams = (grams ^ grams >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    back = _powers(_INVERSE, len(text))
+    grams = _mixed((sums[ANCHOR:] - sums[:-ANCHOR]) * back[:len(text) - ANCHOR + 1])
     # The leading bits, then the place: of equal hashes in a passage the first one counts.
     keys = grams >> np.uint64(28) << np.uint64(28) | np.arange(len(grams), dtype=np.uint64)
     width = LENGTH - ANCHOR + 1
@@ -127,7 +133,13 @@ def anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         least = np.minimum(least[:-step], least[step:])
         span += step
     at = (least[np.concatenate([[True], least[1:] != least[:-1]])] & np.uint64((1 << 28) - 1)).astype(np.int64)
-    return grams[at], at
+    start, end = np.maximum(at - BEFORE, 0), np.minimum(at + LENGTH, len(text))
+    around = _mixed((sums[end] - sums[start]) * back[start] + ((at - start) * LENGTH).astype(np.uint64))
+    return grams[at], around, at
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    return (hashes ^ hashes >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
 
 
 _TABLES: dict[int, np.ndarray] = {}
@@ -143,57 +155,86 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 
 
 def _find_anchors(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Anchors by bucket, packed: one row for each bucket and batch."""
+    """Anchors by bucket, packed: one row for each bucket and slab of texts."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = as_bytes(batch["text"])
-            found = [anchors(data[a:b]) for a, b in zip(offsets, offsets[1:])]
-            sizes = [len(at) for _, at in found]
-            hashes = np.concatenate([np.zeros(0, dtype=np.uint64), *(h for h, _ in found)])
-            bucket = (hashes % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            ends = np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
-            ids = np.repeat(batch["doc_id"].to_numpy(), sizes)[order]
-            places = np.concatenate([np.zeros(0, dtype=np.int64), *(at for _, at in found)])[order].astype(np.int32)
-            part = lambda values: binary_column(values.view(np.uint8), ends * values.itemsize)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(buckets, dtype=np.int32)), part((hashes[order] >> np.uint64(32)).astype(np.uint32)), part(ids), part(places)],
-                names=["bucket", "hashes", "ids", "places"]).filter(pa.array(np.diff(ends) > 0))
+            doc_ids = batch["doc_id"].to_numpy()
+            for lo, hi in slabs(offsets, BUCKET_BYTES):
+                found = [anchors(data[a:b]) for a, b in zip(offsets[lo:hi], offsets[lo + 1:hi + 1])]
+                hashes, around, places = (np.concatenate(x) for x in zip(*found))
+                ids = np.repeat(doc_ids[lo:hi], [len(at) for _, _, at in found])
+                sizes = np.repeat(np.diff(offsets[lo:hi + 1]), [len(at) for _, _, at in found])
+                bucket = (hashes % np.uint64(buckets)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
+                ends = np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
+                part = lambda values: binary_column(values[order].view(np.uint8), ends * values.itemsize)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(buckets, dtype=np.int32)), part((hashes >> np.uint64(32)).astype(np.uint32)), part(around),
+                     part(ids), part(places.astype(np.int32)), part(np.minimum(sizes - places, LENGTH).astype(np.uint8))],
+                    names=["bucket", "hashes", "around", "ids", "places", "rest"]).filter(pa.array(np.diff(ends) > 0))
 
     return find
 
 
 def _repeated_anchors(table: pa.Table) -> pa.Table:
-    """The anchors of one bucket that occur in more than one document."""
+    """What the anchors of one bucket tell: ``size`` bytes from ``start`` go, or are to be judged if ``anchor`` is set."""
     read = lambda name, kind: np.frombuffer(as_bytes(table[name].combine_chunks())[0].tobytes(), dtype=kind)
-    hashes, ids, places = read("hashes", np.uint32), read("ids", np.int64), read("places", np.int32)
-    order = np.argsort(hashes, kind="stable")
-    hashes, ids, places = hashes[order], ids[order], places[order]
-    starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-    several = np.minimum.reduceat(ids, starts) != np.maximum.reduceat(ids, starts)
-    keep = np.repeat(several, np.diff(np.append(starts, len(ids))))
+    hashes, around, ids = read("hashes", np.uint32), read("around", np.uint64), read("ids", np.int64)
+    order = np.lexsort((around, hashes))
+    hashes, around, ids = hashes[order], around[order], ids[order]
+    places, rest = read("places", np.int32)[order], read("rest", np.uint8)[order]
+    new_anchor = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+    new_kind = new_anchor | np.concatenate([[True], around[1:] != around[:-1]])
+    spread = lambda values, starts: np.repeat(values, np.diff(np.append(starts, len(ids))))
+    of_anchor, of_kind = np.flatnonzero(new_anchor), np.flatnonzero(new_kind)
+    gone = ids > spread(np.minimum.reduceat(ids, of_kind), of_kind)
+    judged = ~gone & spread((np.add.reduceat(new_kind.astype(np.int64), of_anchor) > 1)
+                            & (np.minimum.reduceat(ids, of_anchor) != np.maximum.reduceat(ids, of_anchor)), of_anchor)
+    keep = np.flatnonzero(gone | judged)
+    keep = keep[np.lexsort((places[keep], ids[keep]))]
+    start = np.maximum(places[keep] - BEFORE, 0)
     anchor = table["bucket"][0].as_py() + (hashes[keep].astype(np.int64) << 31)
-    return pa.table({"doc_id": ids[keep], "place": places[keep], "anchor": anchor})
+    return pa.table({"doc_id": ids[keep], "start": start, "size": places[keep] + rest[keep] - start,
+                     "place": places[keep] - start, "anchor": pa.array(anchor, mask=gone[keep])})
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What lies around each repeated anchor: every passage of ``LENGTH`` bytes that holds it."""
+    """The bytes of the surroundings that are to be judged."""
     for batch in batches:
         data, offsets = as_bytes(batch["text"])
-        lists = batch["found"]
-        counts = np.diff(lists.offsets.to_numpy())
-        found = lists.flatten()
-        places, anchor = found.field("place").to_numpy(), found.field("anchor")
-        row = np.repeat(np.arange(len(batch)), counts)
-        start = offsets[row] + np.maximum(0, places - (LENGTH - ANCHOR))
-        size = np.minimum(offsets[row + 1], offsets[row] + places + LENGTH) - start
-        for lo in range(0, len(row), 1 << 19):
-            a, n = start[lo:lo + (1 << 19)], size[lo:lo + (1 << 19)]
-            ends = np.concatenate([[0], np.cumsum(n)])
+        lists = batch["asked"]
+        row = np.repeat(np.arange(len(batch)), np.diff(lists.offsets.to_numpy()))
+        asked = lists.flatten()
+        start, size = (asked.field(name).to_numpy().astype(np.int64) for name in ("start", "size"))
+        for lo in range(0, len(row), 1 << 17):
+            part = slice(lo, lo + (1 << 17))
+            ends = np.concatenate([[0], np.cumsum(size[part])])
+            at = np.repeat(offsets[row[part]] + start[part] - ends[:-1], size[part]) + np.arange(ends[-1])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(row[lo:lo + len(a)])), anchor.slice(lo, len(a)), pa.array(a - offsets[row[lo:lo + len(a)]]),
-                 binary_column(data[np.repeat(a - ends[:-1], n) + np.arange(ends[-1])], ends)],
-                names=["doc_id", "anchor", "start", "around"])
+                [batch["doc_id"].take(pa.array(row[part])), *(asked.field(name)[part] for name in ("anchor", "start", "place")),
+                 binary_column(data[at], ends)], names=["doc_id", "anchor", "start", "place", "around"])
+
+
+def _shared_with_others(anchor: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """How many leading signs each row has in common with another row of its anchor."""
+    words = np.ascontiguousarray(np.pad(signs, ((0, 0), (0, -signs.shape[1] % 8)))).view(">u8")
+    order = np.lexsort((*words.T[::-1], anchor))
+    same = np.logical_and.accumulate(signs[order[1:]] == signs[order[:-1]], axis=1).sum(axis=1) * (anchor[order[1:]] == anchor[order[:-1]])
+    shared = np.zeros(len(anchor), dtype=np.int64)
+    shared[order] = np.maximum(np.append(same, 0), np.append(0, same))
+    return shared
+
+
+def trimmed(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Where the part of each row's surroundings starts and ends that another row may share."""
+    data, offsets = as_bytes(table["around"].combine_chunks())
+    place, anchor, sizes = table["place"].to_numpy(), table["anchor"].to_numpy(), np.diff(offsets)
+    data = np.concatenate([np.zeros(BEFORE, dtype=np.uint8), data, np.zeros(LENGTH, dtype=np.uint8)])
+    at = (offsets[:-1] + place + BEFORE)[:, None]  # signs of a neighbour only make a part longer than it need be
+    before = np.minimum(_shared_with_others(anchor, data[at - 1 - np.arange(BEFORE)]), place)
+    after = np.minimum(_shared_with_others(anchor, data[at + ANCHOR + np.arange(BEFORE)]), sizes - place - ANCHOR)
+    return place - before, place + ANCHOR + after
 
 
 def first_documents(texts: list[bytes], owners: np.ndarray, length: int = LENGTH) -> list[list[int]]:
@@ -215,24 +256,37 @@ def first_documents(texts: list[bytes], owners: np.ndarray, length: int = LENGTH
     return [first[b:b + n - length + 1].tolist() for b, n in zip(begins, sizes)]
 
 
-def _first_in_shard(table: pa.Table) -> pa.Table:
-    texts, owners = table["around"].to_pylist(), table["first"].to_numpy()
-    return pa.table({"anchor": table["anchor"], "around": table["around"],
-                     "firsts": pa.array(first_documents(texts, owners), pa.list_(pa.int64()))})
+def _judged(table: pa.Table) -> pa.Table:
+    """The passages of one shard that a smaller document has too."""
+    begin, end = trimmed(table)
+    rows = np.flatnonzero(end - begin >= LENGTH)
+    around, ids, starts = table["around"], table["doc_id"].to_numpy(), table["start"].to_numpy()
+    texts = [a[b:e] for a, b, e in zip(around.take(pa.array(rows)).to_pylist(), begin[rows].tolist(), end[rows].tolist())]
+    owners: dict[bytes, int] = {}
+    for text, owner in zip(texts, ids[rows].tolist()):
+        owners[text] = min(owner, owners.get(text, owner))
+    if not owners:
+        return pa.table({"doc_id": ids[:0], "start": starts[:0], "size": starts[:0]})
+    firsts = dict(zip(owners, first_documents(list(owners), np.array(list(owners.values())))))
+    first, ends = laid_out([firsts[text] for text in texts])
+    row = np.repeat(rows, np.diff(ends))
+    start = starts[row] + begin[row] + np.arange(len(row)) - np.repeat(ends[:-1], np.diff(ends))
+    gone = first < ids[row]
+    return pa.table({"doc_id": ids[row][gone], "start": start[gone].astype(np.int32), "size": np.full(int(gone.sum()), LENGTH, dtype=np.int32)})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The texts without the passages that start at ``starts``."""
+    """The texts without the parts named in ``gone``."""
     for batch in batches:
         data, offsets = as_bytes(batch["text"])
         out, removed, spans, ends = [], [], [], [0]
-        for i, starts in enumerate(batch["starts"]):
+        for i, parts in enumerate(batch["gone"]):
             text = data[offsets[i]:offsets[i + 1]]
             gone = np.zeros(len(text) + 1, dtype=np.int64)
-            if starts.is_valid and len(starts):
-                at = np.unique(starts.values.to_numpy())
-                gone[at] += 1
-                gone[at + LENGTH] -= 1
+            if parts.is_valid:
+                start = parts.values.field("start").to_numpy()
+                np.add.at(gone, start, 1)
+                np.add.at(gone, start + parts.values.field("size").to_numpy(), -1)
             gone = np.cumsum(gone)[:-1] > 0
             out.append(text[~gone])
             removed.append(int(gone.sum()))
@@ -257,19 +311,16 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     texts = whole_texts(documents)
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-total // BUCKET_BYTES))
-    repeated = reliable_checkpoint(
-        texts.mapInArrow(_find_anchors(buckets), "bucket int, hashes binary, ids binary, places binary")
-        .groupBy("bucket").applyInArrow(_repeated_anchors, "doc_id long, place int, anchor long"))
-    found = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("place", "anchor")).alias("found"))
-    path = scratch_path(spark, "passages")
-    texts.join(found, "doc_id").select("doc_id", "text", "found").mapInArrow(
-        _surroundings, "doc_id long, anchor long, start long, around binary").write.option("compression", "zstd").parquet(path)
-    around = spark.read.schema("doc_id long, anchor long, start long, around binary").parquet(path)
-    distinct = around.groupBy("anchor", "around").agg(F.min("doc_id").alias("first"))
-    firsts = distinct.groupBy(F.pmod("anchor", F.lit(8 * buckets)).alias("shard")).applyInArrow(
-        _first_in_shard, "anchor long, around binary, firsts array<long>")
-    starts = (around.join(firsts, ["anchor", "around"])
-              .select("doc_id", F.expr("filter(transform(firsts, (f, i) -> if(f < doc_id, start + i, null)), s -> s is not null)").alias("starts"))
-              .where(F.size("starts") > 0).groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts")))
-    return texts.join(starts, "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(
+    path = scratch_path(spark, "anchors")
+    (texts.mapInArrow(_find_anchors(buckets), "bucket int, hashes binary, around binary, ids binary, places binary, rest binary")
+     .groupBy("bucket").applyInArrow(_repeated_anchors, "doc_id long, start int, size int, place int, anchor long")
+     .write.option("compression", "zstd").parquet(path))
+    found = spark.read.schema("doc_id long, start int, size int, place int, anchor long").parquet(path)
+    asked = found.where("anchor is not null").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "size", "place")).alias("asked"))
+    judged = (texts.join(asked, "doc_id").select("doc_id", "text", "asked")
+              .mapInArrow(_surroundings, "doc_id long, anchor long, start int, place int, around binary")
+              .groupBy(F.pmod("anchor", F.lit(8 * buckets)).alias("shard")).applyInArrow(_judged, "doc_id long, start int, size int"))
+    gone = (found.where("anchor is null").select("doc_id", "start", "size").union(judged)
+            .groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("gone")))
+    return texts.join(gone, "doc_id", "left").select("doc_id", "text", "gone").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
