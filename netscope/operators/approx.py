@@ -46,6 +46,5 @@ def approx_length_quantiles_by_flag(packets: DataFrame, accuracy: int = 10_000)
     """Per flag group: exact count and max, sketch quartiles and 99th percentile of length."""
     d = (packets.withColumn("flag_group", flag_group(F.col("flags")))
          .where(F.col("length").isNotNull() & F.col("flag_group").isNotNull()))
-    q = approx_quantiles(d, ["flag_group"], "length", [0.25, 0.5, 0.75, 0.99], ["q25", "q50", "q75", "q99"], accuracy)
-    mx = d.groupBy("flag_group").agg(F.max("length").alias("max_length"))
-    return q.join(mx, "flag_group").select("flag_group", "n", "q25", "q50", "q75", "q99", "max_length")
+    return approx_quantiles(d, ["flag_group"], "length", [0.25, 0.5, 0.75, 0.99], ["q25", "q50", "q75", "q99"], accuracy,
+                            F.max("length").alias("max_length"))

@@ -77,7 +77,7 @@ def sessions(df: DataFrame, keys, ts_col: str, tie_col: str, gap_seconds: float,
 
 
 def rank_within(df: DataFrame, group_cols, order_cols, out: str = "rank") -> DataFrame:
-    """Row number (from 1) within ``group_cols`` in the order ``order_cols``.
+    """Row number (bigint, from 1) within ``group_cols`` in the order ``order_cols``.
 
     A global sort range-partitions the rows by (group, order) from a sample,
     so a hot group is spread over many tasks.  The sorted result is
@@ -98,5 +98,5 @@ def rank_within(df: DataFrame, group_cols, order_cols, out: str = "rank") -> Dat
     firsts = s.groupBy(*group_cols).agg(F.min("_pos").alias("_first"))
     joined = s.join(firsts.withColumnsRenamed({c: f"_g_{c}" for c in group_cols}),
                     [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in group_cols])
-    return (joined.withColumn(out, (F.col("_pos") - F.col("_first") + 1).cast("int"))
+    return (joined.withColumn(out, F.col("_pos") - F.col("_first") + 1)
             .drop("_pid", "_mid", "_off", "_pos", "_first", *[f"_g_{c}" for c in group_cols]))

@@ -79,7 +79,7 @@ def ranked_pairs(pairs: DataFrame) -> DataFrame:
     """Within each destination, its sources ranked by packets (busiest first)."""
     return rank_within(pairs, ["destination"],
                        [F.desc("packets"), F.col("source").asc_nulls_last()]).select(
-        "destination", "source", "packets", "rank")
+        "destination", "source", "packets", F.col("rank").cast("int").alias("rank"))
 
 
 def dashboard_sheets(packets: DataFrame) -> DataFrame:

@@ -9,10 +9,11 @@ shuffle and no window, and a file never leaves the task that read it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netscope.functions.text import first_group, split_lines, strip_ws
+from netscope.functions.times import as_timestamp, time_of_day_on_date
 from netscope.operators.rules import PACKET_RULES, PROTOCOL_RULE, extract_fields
 
 HEADER_START = r"^\d{2}:\d{2}:\d{2}\.\d"
@@ -96,13 +97,13 @@ def extract_protocol(files: DataFrame) -> DataFrame:
                     first_group(F.col("line"), PROTOCOL_RULE.pattern).alias("protocol")))
 
 
+def _ip_length(header: Column) -> Column:
+    return F.coalesce(first_group(header, _LENGTH).try_cast("long"), F.lit(0).cast("long"))
+
+
 def capture_file_summary(files: DataFrame) -> DataFrame:
     """Per file: packets, incomplete packets, orphan lines, time span and IP bytes."""
     d = _with_packets(files, ["file_id"])
-
-    def ip_len(p):
-        return F.coalesce(first_group(p["header"], _LENGTH).try_cast("long"), F.lit(0).cast("long"))
-
     return d.select(
         "file_id",
         F.size("_p").cast("long").alias("packets"),
@@ -110,5 +111,27 @@ def capture_file_summary(files: DataFrame) -> DataFrame:
         F.col("_orphans").cast("long").alias("orphans"),
         first_group(F.try_element_at("_p", F.lit(1))["header"], _TIME).alias("first_time"),
         first_group(F.try_element_at("_p", F.lit(-1))["header"], _TIME).alias("last_time"),
-        F.aggregate("_p", F.lit(0).cast("long"), lambda acc, p: acc + ip_len(p)).alias("ip_bytes"),
+        F.aggregate("_p", F.lit(0).cast("long"), lambda acc, p: acc + _ip_length(p["header"])).alias("ip_bytes"),
     )
+
+
+def capture_packets_by_file_hour(files: DataFrame) -> DataFrame:
+    """Packets and IP bytes per sensor and hour, for comparison with the packet lines.
+
+    Files shipped again under a new ``file_id`` count once.  A header has only a
+    time of day; its day is the one that puts the packet nearest to the file's
+    ``opened_at`` (the later one of two), so a file may run past midnight.
+    """
+    shipped = ["sensor", "file_name", "opened_at", "digest"]
+    d = _with_packets(files.withColumn("digest", F.sha2(F.col("content").cast("binary"), 256)), shipped)
+    # Only headers leave the task that read a file, not its content.
+    headers = (d.select(*shipped, F.transform("_p", lambda p: F.struct(
+        F.regexp_extract(p["header"], r"^[0-9:]+\.[0-9]+", 0).alias("time"), _ip_length(p["header"]).alias("bytes"))).alias("headers"))
+        .groupBy(*shipped).agg(F.any_value("headers").alias("headers")))
+    opened = as_timestamp(F.col("opened_at"))
+    same_day = time_of_day_on_date(F.to_date(opened), F.col("header.time"))
+    days = F.floor((F.unix_micros(opened + F.expr("interval 12 hours")) - F.unix_micros(same_day)) / F.lit(86_400_000_000))
+    hour = F.date_trunc("hour", same_day + F.make_dt_interval(days.cast("int")))
+    return (headers.select("sensor", "opened_at", F.explode("headers").alias("header"))
+            .select("sensor", hour.alias("hour"), "header.bytes").where(F.col("hour").isNotNull())
+            .groupBy("sensor", "hour").agg(F.count(F.lit(1)).alias("packets"), F.sum("bytes").alias("ip_bytes")))

@@ -405,6 +405,11 @@ def capture_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     return verbose.capture_file_summary(_files(spark, folder))
 
 
+def capture_packets_by_file_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Packets and IP bytes of the verbose captures per sensor and hour."""
+    return verbose.capture_packets_by_file_hour(read_table(spark, folder, "capture_files"))
+
+
 def verbose_rule_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The verbose rule set applied to each packet record."""
     loaded = rules.load_rule_set(read_table(spark, folder, "rule_sets"), "verbose")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from netscope.operators.graph import connected_components
 from netscope.operators.ordered import rank_within, sessions, with_next
-from netscope.operators.quantiles import exact_quantile, exact_quantile_bounded
+from netscope.operators.quantiles import exact_quantile
 
 BASE = dt.datetime(2024, 3, 5)
 
@@ -100,12 +100,12 @@ def test_connected_components_match_union_find(spark):
     assert got == want
 
 
-def test_bounded_quantile_mixes_both_paths(spark):
+def test_exact_quantile_of_large_and_small_groups(spark):
     rnd = random.Random(13)
     rows = [("big", rnd.randint(-10**9, 10**9)) for _ in range(3000)]
     rows += [("small", v) for v in (4, 1, 3, 2)] + [("one", 7)]
     df = spark.createDataFrame(rows, "g string, v long")
-    got = {r.g: r.m for r in exact_quantile_bounded(df, ["g"], "v", 0.5, "m", small_group_max=100).collect()}
+    got = {r.g: r.m for r in exact_quantile(df, ["g"], "v", 0.5, "m").collect()}
     for g in {r[0] for r in rows}:
         vals = np.sort([v for k, v in rows if k == g])
         assert got[g] == vals[int(np.ceil(0.5 * len(vals))) - 1]

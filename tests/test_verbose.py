@@ -1,5 +1,7 @@
 """Verbose capture files folded into packets (made-up documentation addresses)."""
 
+import datetime as dt
+
 from netscope.operators import verbose
 from netscope.operators.rules import Rule
 
@@ -57,3 +59,15 @@ def test_rule_set_on_records(spark):
     rules = (Rule("ttl", r"ttl (\d+)"), Rule("start", r"^(\d{2}:\d{2})"))
     got = {(r.file_id, r.seq): (r.ttl, r.start) for r in verbose.verbose_rule_fields(files(spark), rules).collect()}
     assert got[(1, 2)] == ("63", "10:00")
+
+
+def test_hours_of_files_that_run_past_midnight(spark):
+    late, early = HEADER.replace("10:00:00", "23:59:59"), HEADER2.replace("10:00:01", "00:00:01")
+    opened = dt.datetime(2024, 3, 5, 23, 50)
+    rows = [(1, "a", "f", opened, f"{late}\n{CONT}\n{early}"), (2, "a", "f", opened, f"{late}\n{CONT}\n{early}"),
+            (3, "a", "g", dt.datetime(2024, 3, 6, 0, 5), late), (4, "a", "g", opened, None),
+            (5, "b", "h", dt.datetime(2024, 3, 5, 22), HEADER.replace("10:00:00.000001", "10:00:00.0")),
+            (6, "b", "h", opened, HEADER.replace("10:00:00", "25:00:00"))]
+    df = spark.createDataFrame(rows, "file_id long, sensor string, file_name string, opened_at timestamp_ntz, content string")
+    got = {(r.sensor, r.hour.strftime("%d %H")): (r.packets, r.ip_bytes) for r in verbose.capture_packets_by_file_hour(df).collect()}
+    assert got == {("a", "05 23"): (2, 120), ("a", "06 00"): (1, 61), ("b", "06 10"): (1, 60)}
