@@ -70,8 +70,8 @@ def train(texts: list[bytes], labels: list[str], epochs: int = 30, rate: float =
           rejected_share: float = 0.001, seed: int = 1) -> LanguageModel:
     """Fit a model to labelled texts; the same rows in the same order give the same model.
 
-    A fifth of the rows is held back to calibrate the scores.  ``rejected_share``
-    is the share of these rows that the threshold may reject.
+    Every fifth row of each language is held back to calibrate the scores.
+    ``rejected_share`` is the share of these rows that the threshold may reject.
     """
     if not texts:
         return LanguageModel((), np.zeros((ROWS, 0), dtype=np.float32), 1.0, 0.0)
@@ -80,7 +80,8 @@ def train(texts: list[bytes], labels: list[str], epochs: int = 30, rate: float =
     x = np.stack([features(t) for t in texts])
     rng = np.random.default_rng(seed)
     held = np.zeros(len(y), dtype=bool)
-    held[4::5] = True
+    for language in range(len(languages)):
+        held[np.flatnonzero(y == language)[4::5]] = True
     own = np.flatnonzero(~held)
     embedding = rng.normal(0, 0.1, (ROWS, WIDTH)).astype(np.float32)
     weights = rng.normal(0, 0.1, (WIDTH, len(languages))).astype(np.float32)

@@ -184,6 +184,28 @@ def test_languages(spark):
     assert language_id.in_known_language(tests, model).count() >= 97
 
 
+def made_up_languages(n, seed=8):
+    """Words of languages made up for the test, each from syllables of its own."""
+    rnd = random.Random(seed)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    languages = {}
+    for i in range(n):
+        syllables = ["".join(rnd.choices(letters, k=3)) for _ in range(12)]
+        languages[f"l{i:03}"] = ["".join(rnd.choices(syllables, k=2)) for _ in range(40)]
+    return languages
+
+
+def test_equally_frequent_languages_are_all_learned(spark):
+    rnd = random.Random(9)
+    own = made_up_languages(5)
+    rows = [(i * 5 + j, " ".join(rnd.choices(own[k], k=30)), k) for i in range(60) for j, k in enumerate(own)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train(*language_id.training_rows(documents, rows=200))
+    got = {r.doc_id: r.lang_pred for r in language_id.predict_languages(documents, model).collect()}
+    for language in own:
+        assert np.mean([got[i] == k for i, _, k in rows if k == language]) > 0.97
+
+
 def test_empty_tables(nothing, spark, tmp_dir):
     model = language_id.train(*language_id.training_rows(nothing))
     coder = bpe.load_coder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
