@@ -3,8 +3,9 @@
 A text is the mean of the embeddings of its character trigrams (over bytes,
 hashed into a fixed number of rows), followed by a linear softmax.  Both are
 trained together by stochastic gradient descent.  Since everything after the
-lookup is linear, a trained model collapses into one row of class scores per
-hashed trigram, so predicting a text is a mean over one small table.
+lookup is linear, a model of few languages collapses into one row of class
+scores per hashed trigram, so predicting a text is a mean over one small table.
+With many languages the mean is taken over the narrower embeddings.
 
 The class scores are calibrated on held-back training rows: a temperature
 makes the probability of the predicted language match its accuracy, and the
@@ -26,15 +27,18 @@ from netscope.llm.text import as_bytes, slabs, whole_texts
 
 ROWS = 1 << 13
 WIDTH = 16
+LEAST_ROWS = 20
+MOST_CHARACTERS = 80_000_000
 UNKNOWN = "und"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``scores`` has a row per hashed trigram and a column per language."""
+    """``embedding`` has a row per hashed trigram; a text's mean row times ``weights`` scores each language."""
 
     languages: tuple[str, ...]
-    scores: np.ndarray
+    embedding: np.ndarray
+    weights: np.ndarray
     temperature: float
     threshold: float
 
@@ -61,6 +65,19 @@ def features(data: bytes) -> np.ndarray:
     return (counts / max(1, counts.sum())).astype(np.float32)
 
 
+def _sparse(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The table rows that a text has, and their shares."""
+    at = np.flatnonzero(shares)
+    return at.astype(np.uint16), shares[at]
+
+
+def _dense(texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    out = np.zeros((len(texts), ROWS), dtype=np.float32)
+    for row, (at, share) in zip(out, texts):
+        row[at] = share
+    return out
+
+
 def _softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(axis=1, keepdims=True))
     return e / e.sum(axis=1, keepdims=True)
@@ -74,10 +91,11 @@ def train(texts: list[bytes], labels: list[str], epochs: int = 30, rate: float =
     ``rejected_share`` is the share of these rows that the threshold may reject.
     """
     if not texts:
-        return LanguageModel((), np.zeros((ROWS, 0), dtype=np.float32), 1.0, 0.0)
+        return LanguageModel((), np.zeros((ROWS, 0), dtype=np.float32), np.zeros((0, 0), dtype=np.float32), 1.0, 0.0)
     languages = tuple(sorted(set(labels)))
-    y = np.array([languages.index(x) for x in labels])
-    x = np.stack([features(t) for t in texts])
+    number = {language: i for i, language in enumerate(languages)}
+    y = np.array([number[label] for label in labels])
+    x = [_sparse(features(t)) for t in texts]
     rng = np.random.default_rng(seed)
     held = np.zeros(len(y), dtype=bool)
     for language in range(len(languages)):
@@ -89,16 +107,18 @@ def train(texts: list[bytes], labels: list[str], epochs: int = 30, rate: float =
         step = rate * (1 - epoch / epochs)
         rng.shuffle(own)
         for rows in np.array_split(own, max(1, len(own) // batch)):
-            mean = x[rows] @ embedding
+            shares = _dense([x[row] for row in rows])
+            mean = shares @ embedding
             error = _softmax(mean @ weights)
             error[np.arange(len(rows)), y[rows]] -= 1
             error /= len(rows)
-            slope = x[rows].T @ (error @ weights.T)
+            slope = shares.T @ (error @ weights.T)
             weights -= min(step, 1.0) * (mean.T @ error)
             embedding -= step * slope
-    scores = embedding @ weights
+    if len(languages) <= WIDTH:
+        embedding, weights = embedding @ weights, np.eye(len(languages), dtype=np.float32)
     check = np.flatnonzero(held) if held.any() else own
-    raw = x[check] @ scores
+    raw = np.stack([share @ embedding[at] for at, share in (x[row] for row in check)]) @ weights
     # A hundredth of each label is spread over all languages, which keeps the scores of odd texts low.
     target = np.full((len(check), len(languages)), 0.01 / len(languages))
     target[np.arange(len(check)), y[check]] += 0.99
@@ -106,34 +126,38 @@ def train(texts: list[bytes], labels: list[str], epochs: int = 30, rate: float =
     temperature = float(min(np.geomspace(0.05, 20, 60), key=loss))
     sure = _softmax(raw / temperature).max(axis=1)
     threshold = min(0.9 * float(np.quantile(sure, rejected_share)), 0.5)
-    return LanguageModel(languages, scores.astype(np.float32), temperature, threshold)
+    return LanguageModel(languages, embedding.astype(np.float32), weights.astype(np.float32), temperature, threshold)
 
 
 def training_rows(documents: DataFrame, rows: int = 4000) -> tuple[list[bytes], list[str]]:
-    """A reproducible sample of at most ``rows`` labelled texts, the same number of each language.
+    """A reproducible sample of labelled texts, the same number of each language.
 
-    Rows without text or ``lang`` are passed over.  So are languages beyond the
-    ``rows / 20`` most frequent ones, and texts over 20,000 characters, which
-    bounds what reaches the driver.
+    It has ``rows`` texts at most, or ``LEAST_ROWS`` of each language where that
+    is more, so that every language is learned.  Of a long text the first 20,000
+    characters are taken, or fewer where there are many languages: the sample
+    holds ``MOST_CHARACTERS`` at most, which bounds what reaches the driver.
+    Rows without text or ``lang`` are passed over.
     """
-    usable = documents.where("text is not null and lang is not null and length(text) between 1 and 20000")
-    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(rows // 20).collect()
+    usable = documents.where("text is not null and lang is not null and text != ''")
+    counts = usable.groupBy("lang").count().collect()
     if not counts:
         return [], []
-    each = rows // len(counts)
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30))
+    each = max(LEAST_ROWS, rows // len(counts))
+    characters = max(1, min(20000, MOST_CHARACTERS // (each * len(counts))))
+    drawn = F.pmod(F.xxhash64("doc_id", "text", F.lit("sample")), F.lit(1 << 30))
     # First about twice the rows wanted, by hash, so that only these are ranked.
-    limits = {lang: int((1 << 30) * min(1.0, (2 * each + 50) / n)) for lang, n in counts}
-    limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])[F.col("lang")]
+    limits = documents.sparkSession.createDataFrame(
+        [(lang, int((1 << 30) * min(1.0, (2 * each + 50) / n))) for lang, n in counts], "lang string, most long")
     nth = F.row_number().over(Window.partitionBy("lang").orderBy("drawn", "doc_id", "text"))
-    chosen = (usable.select("doc_id", "text", "lang", drawn.alias("drawn")).where(F.col("drawn") <= limit)
+    chosen = (usable.select("doc_id", "text", "lang", drawn.alias("drawn")).join(F.broadcast(limits), "lang").where("drawn <= most")
+              .select("doc_id", F.substring("text", 1, characters).alias("text"), "lang", "drawn")
               .withColumn("nth", nth).where(F.col("nth") <= each).orderBy("nth", "lang").select("text", "lang").collect())
     return [r.text.encode() for r in chosen], [r.lang for r in chosen]
 
 
-def _trigram_means(data: np.ndarray, offsets: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    """The mean class scores over the trigrams of each text (zeros for texts under three bytes)."""
-    out = np.zeros((len(offsets) - 1, scores.shape[1]))
+def _trigram_means(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The mean table row over the trigrams of each text (zeros for texts under three bytes)."""
+    out = np.zeros((len(offsets) - 1, table.shape[1]))
     for lo, hi in slabs(offsets, 1 << 22):
         own = offsets[lo:hi + 1] - offsets[lo]
         rows = _hashed(data[offsets[lo]:offsets[hi]])
@@ -142,8 +166,8 @@ def _trigram_means(data: np.ndarray, offsets: np.ndarray, scores: np.ndarray) ->
             continue
         # Every second range is the end of a text, where a trigram would reach into the next one.
         ranges = np.stack([own[long], own[long + 1] - 2], axis=1).ravel()
-        for c in range(scores.shape[1]):
-            sums = np.add.reduceat(scores[rows, c], ranges[:-1], dtype=np.float64)[::2]
+        for c in range(table.shape[1]):
+            sums = np.add.reduceat(table[rows, c], ranges[:-1], dtype=np.float64)[::2]
             out[lo + long, c] = sums / (ranges[1::2] - ranges[::2])
     return out
 
@@ -153,7 +177,7 @@ def _predicted(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.nd
     best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
     if model.languages and len(texts):
         known = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
-        p = _softmax(_trigram_means(*as_bytes(texts), model.scores) / model.temperature)
+        p = _softmax(_trigram_means(*as_bytes(texts), model.embedding) @ model.weights / model.temperature)
         best, score = np.where(known, p.argmax(axis=1), best), np.where(known, p.max(axis=1), score)
     return best, score
 

@@ -206,6 +206,19 @@ def test_equally_frequent_languages_are_all_learned(spark):
         assert np.mean([got[i] == k for i, _, k in rows if k == language]) > 0.97
 
 
+def test_many_languages_and_long_texts_are_learned(spark):
+    rnd = random.Random(10)
+    own = made_up_languages(24)
+    # The last language has only texts of over 20,000 characters.
+    rows = [(i * 24 + j, " ".join(rnd.choices(own[k], k=4000 if j == 23 else 30)), k) for i in range(25) for j, k in enumerate(own)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    texts, labels = language_id.training_rows(documents, rows=100)
+    assert {k: labels.count(k) for k in own} == dict.fromkeys(own, 20) and max(map(len, texts)) == 20000
+    got = {r.doc_id: r.lang_pred for r in language_id.predict_languages(documents, language_id.train(texts, labels)).collect()}
+    for language in own:
+        assert np.mean([got[i] == k for i, _, k in rows if k == language]) > 0.9
+
+
 def test_empty_tables(nothing, spark, tmp_dir):
     model = language_id.train(*language_id.training_rows(nothing))
     coder = bpe.load_coder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
