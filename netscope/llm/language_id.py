@@ -9,13 +9,14 @@ With many languages the mean is taken over the narrower embeddings.
 
 The class scores are calibrated on held-back training rows: a temperature
 makes the probability of the predicted language match its accuracy, and the
-threshold for rejection is set so that few texts of known languages fall under it.
+thresholds for rejection are set so that few texts of known languages fall under
+them.  Short texts score lower, so there is a threshold for each length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from netscope.llm.text import as_bytes, slabs, whole_texts
 
 ROWS = 1 << 13
 WIDTH = 16
+PARTS = 8
+LEAST_PARTS = 100
 LEAST_ROWS = 20
 MOST_CHARACTERS = 80_000_000
 UNKNOWN = "und"
@@ -34,13 +37,17 @@ UNKNOWN = "und"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``embedding`` has a row per hashed trigram; a text's mean row times ``weights`` scores each language."""
+    """``embedding`` has a row per hashed trigram; a text's mean row times ``weights`` scores each language.
+
+    ``thresholds`` are the least scores to accept for texts of 1, 2, 4, 8 and
+    more bytes; the last one also holds for all longer texts.
+    """
 
     languages: tuple[str, ...]
     embedding: np.ndarray
     weights: np.ndarray
     temperature: float
-    threshold: float
+    thresholds: tuple[float, ...]
 
 
 def _lowered(data: np.ndarray) -> np.ndarray:
@@ -88,10 +95,11 @@ def train(texts: list[bytes], labels: list[str], epochs: int = 30, rate: float =
     """Fit a model to labelled texts; the same rows in the same order give the same model.
 
     Every fifth row of each language is held back to calibrate the scores.
-    ``rejected_share`` is the share of these rows that the threshold may reject.
+    ``rejected_share`` is the share of their parts of one length that the
+    threshold for this length may reject.
     """
     if not texts:
-        return LanguageModel((), np.zeros((ROWS, 0), dtype=np.float32), np.zeros((0, 0), dtype=np.float32), 1.0, 0.0)
+        return LanguageModel((), np.zeros((ROWS, 0), dtype=np.float32), np.zeros((0, 0), dtype=np.float32), 1.0, (0.0,))
     languages = tuple(sorted(set(labels)))
     number = {language: i for i, language in enumerate(languages)}
     y = np.array([number[label] for label in labels])
@@ -124,9 +132,26 @@ def train(texts: list[bytes], labels: list[str], epochs: int = 30, rate: float =
     target[np.arange(len(check)), y[check]] += 0.99
     loss = lambda t: -(target * np.log(_softmax(raw / t) + 1e-12)).sum(axis=1).mean()
     temperature = float(min(np.geomspace(0.05, 20, 60), key=loss))
-    sure = _softmax(raw / temperature).max(axis=1)
-    threshold = min(0.9 * float(np.quantile(sure, rejected_share)), 0.5)
-    return LanguageModel(languages, embedding.astype(np.float32), weights.astype(np.float32), temperature, threshold)
+    model = LanguageModel(languages, embedding.astype(np.float32), weights.astype(np.float32), temperature, (0.0,))
+    return replace(model, thresholds=_thresholds([texts[row] for row in check], model, rejected_share))
+
+
+def _thresholds(texts: list[bytes], model: LanguageModel, rejected_share: float) -> tuple[float, ...]:
+    """The least score to accept for each length, from parts of texts in known languages.
+
+    Lengths of which there are too few parts to tell take the threshold of the
+    length before; the shortest ones accept everything then.
+    """
+    found = [0.0]
+    while True:
+        size = 1 << len(found)
+        parts = [t[at:at + size].decode(errors="ignore") for t in texts
+                 for at in range(0, len(t) - size + 1, max(size, len(t) // PARTS))]
+        best, score = _predicted(pa.array(parts, pa.string()), model)
+        score = score[best < len(model.languages)]
+        if len(score) < LEAST_PARTS:
+            return tuple(found)
+        found.append(0.9 * float(np.quantile(score, rejected_share)))
 
 
 def training_rows(documents: DataFrame, rows: int = 4000) -> tuple[list[bytes], list[str]]:
@@ -202,14 +227,18 @@ def in_known_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """The documents, with all their columns, whose language the model recognises.
 
     Rejected are texts that are null or hold no letter, and scores under the
-    model's calibrated threshold.  A model without languages rejects nothing.
+    model's calibrated threshold for texts of their length.  A model without languages rejects nothing.
     """
     if not model.languages:
         return documents
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best, score = _predicted(pc.fill_null(batch["text"], ""), model)
-            yield batch.filter(pa.array((best < len(model.languages)) & (score >= model.threshold)))
+            texts = pc.fill_null(batch["text"], "")
+            best, score = _predicted(texts, model)
+            # The exponent of a length is the number of its binary digits.
+            digits = np.frexp(np.maximum(1, np.diff(as_bytes(texts)[1])))[1]
+            least = np.array(model.thresholds)[np.minimum(digits, len(model.thresholds)) - 1]
+            yield batch.filter(pa.array((best < len(model.languages)) & (score >= least)))
 
     return documents.mapInArrow(keep, documents.schema)

@@ -219,6 +219,17 @@ def test_many_languages_and_long_texts_are_learned(spark):
         assert np.mean([got[i] == k for i, _, k in rows if k == language]) > 0.9
 
 
+def test_short_texts_stay_and_unknown_languages_go(spark):
+    rnd = random.Random(11)
+    *known, unknown = made_up_languages(3).items()
+    model = language_id.train(*zip(*[(" ".join(rnd.choices(words, k=60)).encode(), k) for _ in range(200) for k, words in known]))
+    short = [(i, " ".join(rnd.choices(known[i % 2][1], k=2))) for i in range(100)]
+    foreign = [(100 + i, " ".join(rnd.choices(unknown[1], k=60))) for i in range(100)]
+    left = language_id.in_known_language(spark.createDataFrame(short + foreign, "doc_id long, text string"), model)
+    ids = [r.doc_id for r in left.collect()]
+    assert sum(i < 100 for i in ids) >= 99 and sum(i >= 100 for i in ids) <= 5
+
+
 def test_empty_tables(nothing, spark, tmp_dir):
     model = language_id.train(*language_id.training_rows(nothing))
     coder = bpe.load_coder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
