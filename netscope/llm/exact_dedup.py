@@ -14,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netscope.llm.text import as_bytes, slabs, whole_texts
@@ -97,6 +97,14 @@ def _compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             names=["doc_id", "text_sha256", "keep_id", "same"]).filter(keep)
 
 
+def _evenly_spaced(text: Column) -> Column:
+    return F.regexp_replace(text, RUNS, " ")
+
+
+def _digest(text: Column) -> Column:
+    return F.sha2(text.cast("binary"), 256)
+
+
 def duplicate_groups(documents: DataFrame, fingerprint: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Which documents say the same, white space aside, and which one stays.
 
@@ -110,8 +118,8 @@ def duplicate_groups(documents: DataFrame, fingerprint: Callable[[DataFrame], Da
     Large groups are compared in parts, each with its own copy of the first text.
     ``fingerprint`` may replace the step that adds the column ``fingerprint``.
     """
-    texts = whole_texts(documents).select("doc_id", F.regexp_replace("text", RUNS, " ").alias("text"))
-    hashed = texts.withColumn("text_sha256", F.sha2(F.col("text").cast("binary"), 256))
+    texts = whole_texts(documents).select("doc_id", _evenly_spaced(F.col("text")).alias("text"))
+    hashed = texts.withColumn("text_sha256", _digest(F.col("text")))
     open_rows = reliable_checkpoint(hashed.mapInArrow(
         _print_batches, "doc_id long, text_sha256 string, n_bytes long, fingerprint long"))
     if fingerprint:
@@ -157,6 +165,13 @@ def _settle(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def without_copies(documents: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns; of rows that share an id, one."""
-    kept = duplicate_groups(documents).where("kept").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The documents that stay, with all their columns; of rows that share an id and a text, one.
+
+    Different texts under one id are documents of their own.  A row without id
+    stays when no row with an id has its text; of several such rows, one.
+    """
+    kept = duplicate_groups(documents).where("kept").select("doc_id", F.col("text_sha256").alias("_digest"))
+    hashed = documents.withColumn("_digest", _digest(_evenly_spaced(F.coalesce("text", F.lit("")))))
+    named = hashed.join(kept, ["doc_id", "_digest"], "left_semi").dropDuplicates(["doc_id", "_digest"])
+    unnamed = hashed.where("doc_id is null").dropDuplicates(["_digest"]).join(kept, "_digest", "left_anti")
+    return named.unionByName(unnamed).drop("_digest")

@@ -50,6 +50,14 @@ def test_exact_groups(documents, weak):
         assert got[i].text_sha256 == hashlib.sha256(t.encode()).hexdigest()
 
 
+def test_texts_that_share_an_id_or_have_none_stay(spark):
+    rows = [(1, "copied text"), (2, "copied  text"), (2, "only here"), (3, "one"), (3, "another"), (3, "another"),
+            (None, "copied text"), (None, "no id"), (None, "no  id"), (None, "no id either")]
+    left = exact_dedup.without_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, " ".join(r.text.split())) for r in left) == [
+        (0, "no id"), (0, "no id either"), (1, "copied text"), (2, "only here"), (3, "another"), (3, "one")]
+
+
 def test_fingerprints_compose():
     parts = [b"some text", b" and more " * 300]
     both = exact_dedup.fingerprints(np.frombuffer(b"".join(parts), np.uint8), np.array([0, 3009]))[0]
