@@ -11,7 +11,10 @@ from netscope.llm import bpe, exact_dedup, language_id, mixing, near_dedup
 from netscope.llm.chats import rendered_chats
 from netscope.llm.nearest import nearest_vectors
 from netscope.llm.personal_data import BASE_KINDS, find_personal_data, span_text
+from netscope.llm.resampling import resampled
+from netscope.llm.source_divergence import divergence_report
 from netscope.llm.suffix_dedup import without_repeated_passages
+from netscope.llm.text_trees import edit_trial
 from netscope.llm.token_files import read_tokens, word_encoder, write_tokens
 from netscope.operators.util import scratch_path
 from netscope.sources.tables import read_table
@@ -95,3 +98,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The logged conversations as texts, without snapshots of unfinished ones."""
     return rendered_chats(read_table(spark, folder, "conversations"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ in their words, from each other and from the language."""
+    return divergence_report(read_table(spark, folder, "documents"))
+
+
+def benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight by its likeness to the benchmark texts, and the rank of those drawn."""
+    return resampled(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document before and after an edit, and how alike they are."""
+    return edit_trial(read_table(spark, folder, "documents"))
