@@ -24,9 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netscope.llm.text import whole_texts
+from netscope.llm.text import as_bytes, whole_texts
 from netscope.operators.ordered import rank_within
-from netscope.operators.util import reliable_checkpoint
+from netscope.operators.util import reliable_checkpoint, scratch_path
 
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # what separates words, once A-Z are lowered
 BUCKETS = 10_000
@@ -68,19 +68,27 @@ def feature_buckets(text: str) -> Iterator[np.ndarray]:
         words = words[1 - LONGEST_RUN:]
 
 
-def bucket_counts(texts: DataFrame) -> np.ndarray:
-    """How many features of all ``text`` values each bucket has; a task sends one row per bucket at most."""
+def with_buckets(texts: DataFrame) -> DataFrame:
+    """``doc_id, buckets`` for every ``text``: the buckets of its features as 16-bit numbers."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [b"".join(part.astype("<u2").tobytes() for part in feature_buckets(text.as_py() or "")) for text in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.binary())], names=["doc_id", "buckets"])
+
+    return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, buckets binary")
+
+
+def bucket_counts(bucketed: DataFrame) -> np.ndarray:
+    """How many features each bucket has in all texts; a task sends one row per bucket at most."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, dtype=np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                for part in feature_buckets(text.as_py() or ""):
-                    total += np.bincount(part, minlength=BUCKETS)
+            total += np.bincount(as_bytes(batch["buckets"])[0].view("<u2"), minlength=BUCKETS)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["bucket", "n"])
 
     counts = np.zeros(BUCKETS, dtype=np.int64)
-    for bucket, n in texts.select("text").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():
+    for bucket, n in bucketed.select("buckets").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():
         counts[bucket] = n
     return counts
 
@@ -98,17 +106,18 @@ def resampled(documents: DataFrame, target: DataFrame, percent: int = 5, least_w
     ``percent`` of the documents with ``least_words`` words are drawn, those of
     the highest score first, ties to the smaller id.
     """
-    texts = whole_texts(documents)
-    gains = bucket_gains(bucket_counts(texts), bucket_counts(target))
+    # Finding the features takes most of the time, so they are stored between the count and the weighing.
+    spark = documents.sparkSession
+    path = scratch_path(spark, "features")
+    with_buckets(whole_texts(documents)).write.parquet(path)
+    features = spark.read.schema("doc_id long, buckets binary").parquet(path)
+    gains = bucket_gains(bucket_counts(features), bucket_counts(with_buckets(target.select(F.lit(0).cast("long").alias("doc_id"), "text"))))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, weights = [], []
-            for text in batch["text"]:
-                parts = [(len(part), int(gains[part].sum())) for part in feature_buckets(text.as_py())]
-                sizes.append(sum(n for n, _ in parts))
-                weights.append(sum(w for _, w in parts))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(weights, pa.int64())],
+            buckets, ends = as_bytes(batch["buckets"])
+            before = np.concatenate([[0], np.cumsum(gains[buckets.view("<u2")])])[ends // 2]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.diff(ends) // 2), pa.array(np.diff(before))],
                                              names=["doc_id", "n_features", "weight"])
 
     number = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")).cast("binary"), 256), 1, 8), 16, 10)
@@ -116,7 +125,7 @@ def resampled(documents: DataFrame, target: DataFrame, percent: int = 5, least_w
     # n words have n runs of one, n - 1 of two and n - 2 of three.
     least_features = sum(max(least_words - k, 0) for k in range(LONGEST_RUN))
     scores = reliable_checkpoint(
-        texts.mapInArrow(weigh, "doc_id long, n_features long, weight long")
+        features.mapInArrow(weigh, "doc_id long, n_features long, weight long")
         .withColumns({"score": F.col("weight") + noise, "long_enough": F.col("n_features") >= least_features}))
     drawn = percent * scores.where("long_enough").count() // 100
     places = rank_within(scores, ["long_enough"], [F.desc("score"), "doc_id"], "place")
