@@ -48,11 +48,12 @@ def _prefix_counts(documents: DataFrame, shortest: int, width: int) -> DataFrame
                 found = prefixes.findall(text.encode().lower())  # bytes.lower changes A-Z only
                 uses[lang, source].update(found)
                 docs[lang, source].update(set(found))
-            rows = [(*group, prefix, n, uses[group][prefix]) for group, of_group in docs.items() for prefix, n in of_group.items()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(
-                    zip(*rows) if rows else [[]] * 5, (pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64()))],
-                names=["lang", "source", "prefix", "docs", "uses"])
+            for (lang, source), of_group in docs.items():
+                of_uses, n = uses[lang, source], len(of_group)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(pa.scalar(lang, pa.string()), n), pa.repeat(pa.scalar(source, pa.string()), n),
+                     pa.array(of_group.keys(), pa.binary()), pa.array(of_group.values(), pa.int64()),
+                     pa.array(map(of_uses.__getitem__, of_group), pa.int64())], names=["lang", "source", "prefix", "docs", "uses"])
 
     return documents.mapInArrow(run, "lang string, source string, prefix binary, docs long, uses long")
 
