@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netscope.functions.text import strip_ws
-from netscope.operators.ordered import with_next
+from netscope.operators.ordered import sessions, with_next
 from netscope.operators.series import fill_series
 
 # Value of flow_id on header rows repeated by concatenated files.
@@ -249,3 +249,47 @@ def busiest_flow_destinations(flows: DataFrame, k: int = 20, lo: str = DEFAULT_R
     top = d.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"),
                       "dst_ip", "dst_port", "flows", "bytes")
+
+
+def flows_from_packets(packets: DataFrame, idle_seconds: float = 120.0) -> DataFrame:
+    """Flow records of typed packets: what two endpoints exchange until they pause for over ``idle_seconds``.
+
+    Packets count for one flow in both directions; the first one tells which is
+    forward.  Packets without a time, or whose endpoints are not an IPv4 address
+    with a port, are passed over.
+    """
+    parts = lambda endpoint: F.size(F.split(endpoint, "[.]"))
+    usable = packets.where(F.col("ts").isNotNull() & (parts("source") == 5) & (parts("destination") == 5)).select(
+        "sensor", "line_id", "ts", "source", "destination", F.coalesce("length", F.lit(0)).alias("length"),
+        F.least("source", "destination").alias("one"), F.greatest("source", "destination").alias("other"))
+    from_one = F.col("source") == F.col("one")
+    found = sessions(usable, ["sensor", "one", "other"], "ts", "line_id", idle_seconds).groupBy("sensor", "one", "other", "session_start").agg(
+        F.min_by(F.struct("source", "destination"), F.struct("ts", "line_id")).alias("first"), F.max("ts").alias("end"),
+        F.count(F.lit(1)).alias("packets"), F.sum("length").alias("bytes"),
+        F.count(F.when(from_one, 1)).alias("one_packets"), F.sum(F.when(from_one, F.col("length")).otherwise(0)).alias("one_bytes"))
+    forward = lambda total, of_one: F.when(F.col("first.source") == F.col("one"), F.col(of_one)).otherwise(F.col(total) - F.col(of_one))
+    duration = F.floor((F.unix_micros("end") - F.unix_micros("session_start")) / 1000).cast("long")
+    return found.select(
+        "sensor", "first.source", "first.destination", F.col("session_start").alias("timestamp"), duration.alias("flow_duration"),
+        forward("packets", "one_packets").alias("total_fwd_packets"),
+        (F.col("packets") - forward("packets", "one_packets")).alias("total_backward_packets"),
+        forward("bytes", "one_bytes").alias("total_length_fwd_packets"),
+        (F.col("bytes") - forward("bytes", "one_bytes")).alias("total_length_bwd_packets"),
+        F.try_divide(F.col("bytes") * 1000.0, duration).alias("flow_bytes_per_s"))
+
+
+def as_flow_records(flows: DataFrame) -> DataFrame:
+    """Flows of captured packets in the text columns of flow files, one file per sensor and day.
+
+    Start times are written to the second, as flow files have them.
+    """
+    address, port = lambda c: F.substring_index(c, ".", 4), lambda c: F.substring_index(c, ".", -1)
+    rate = F.when(F.col("flow_duration") > 0, (F.col("total_fwd_packets") + F.col("total_backward_packets")) * 1000.0 / F.col("flow_duration"))
+    fields = {
+        "flow_id": F.concat_ws("-", address("source"), address("destination"), port("source"), port("destination")),
+        "src_ip": address("source"), "src_port": port("source"), "dst_ip": address("destination"), "dst_port": port("destination"),
+        "timestamp": F.date_format("timestamp", TIMESTAMP_FORMATS[0]), "flow_packets_per_s": rate,
+        "source_file": F.concat("sensor", F.date_format("timestamp", "'-'yyyy-MM-dd'.csv'")),
+    }
+    return flows.select(*(fields.get(c, F.col(c) if c in flows.columns else F.lit(None)).cast("string").alias(c)
+                          for c in (*FLOW_COLUMNS, "source_file")))

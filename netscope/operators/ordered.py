@@ -76,6 +76,34 @@ def sessions(df: DataFrame, keys, ts_col: str, tie_col: str, gap_seconds: float,
             .drop("_b", "_prev", "_inner", "_open", "_first_start", "_carried"))
 
 
+def with_latest(events: DataFrame, states: DataFrame, keys, at: str, value: str, tie_col: str,
+                bucket: str = "hour") -> DataFrame:
+    """As-of join: add ``value`` of the latest state of the same ``keys`` that is not after the event.
+
+    ``events`` and ``states`` both have ``keys`` and the time ``at``; of states
+    at the same time the one with the largest ``tie_col`` counts.  Events before
+    the first state get null, as do events without a key or time.  States must
+    have a value.
+
+    Events and states are merged in one sorted pass inside each (key, bucket);
+    the last state of earlier buckets comes from a per-bucket summary, so a key
+    that holds most events is spread over its buckets.
+    """
+    keys = list(keys)
+    d = events.select("*", F.lit(1).alias("_event")).unionByName(
+        states.where(F.col(at).isNotNull()).select(*keys, at, value, F.col(tie_col).alias("_tie"), F.lit(0).alias("_event")),
+        allowMissingColumns=True)
+    d = _bucketed(d, at, bucket)
+    w = Window.partitionBy(*keys, "_b").orderBy(at, "_event", "_tie")
+    d = d.withColumn("_seen", F.last(value, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    last_state = F.max_by(value, F.when(F.col("_event") == 0, F.struct(at, "_tie")))
+    wb = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    summary = d.groupBy(*keys, "_b").agg(last_state.alias("_last")).select(
+        *keys, "_b", F.last("_last", ignorenulls=True).over(wb).alias("_carried"))
+    return (d.where(F.col("_event") == 1).drop(value).join(summary, [*keys, "_b"], "left")
+            .select(*events.columns, F.coalesce("_seen", "_carried").alias(value)))
+
+
 def rank_within(df: DataFrame, group_cols, order_cols, out: str = "rank") -> DataFrame:
     """Row number (bigint, from 1) within ``group_cols`` in the order ``order_cols``.
 

@@ -15,9 +15,9 @@ from pyspark.sql import types as T
 from netscope.operators import approx, flows, graph, lag, packets, reports, rules, series, telemetry, verbose
 from netscope.operators.ordered import sessions
 from netscope.operators.rules import PACKET_FIELDS, errors_column
-from netscope.operators.util import scratch_path
+from netscope.operators.util import reliable_checkpoint, scratch_path
 from netscope.sources import sinks
-from netscope.sources.flows_csv import read_flow_text
+from netscope.sources.flows_csv import read_flow_text, write_flow_csv
 from netscope.sources.packets_json import ERRORS_TYPE, read_json_lines, write_json_lines
 from netscope.sources.tables import read_table
 from netscope.sources.text import lines_to_messages
@@ -466,3 +466,22 @@ def merge_flow_files(spark: SparkSession, flow_text: DataFrame, store_path: str,
         return flows.bytes_per_second(flows.spread_flows(flows.flow_intervals(flows.typed_flows(records), lo, hi)))
 
     return sinks.SeriesStore(spark, store_path).merge(flow_text, per_second)
+
+
+# --- packets and load, packets as flows -------------------------------------
+
+def packet_delay_by_cpu_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival lag and reported packet drops per sensor and level of CPU load."""
+    return lag.packet_delay_by_cpu_load(_lines(spark, folder), read_table(spark, folder, "cpu_snapshots"))
+
+
+def write_packet_flows(found: DataFrame, path: str) -> None:
+    """Flows of captured packets as headed CSV files that the throughput job reads."""
+    write_flow_csv(flows.as_flow_records(found), path)
+
+
+def flows_from_packets(spark: SparkSession, folder: str) -> DataFrame:
+    """Flow records built from the captured packets, also written as flow files."""
+    found = reliable_checkpoint(flows.flows_from_packets(_typed(spark, folder)))
+    write_packet_flows(found, scratch_path(spark, "packet_flows"))
+    return found

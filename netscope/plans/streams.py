@@ -16,7 +16,7 @@ from netscope.operators import telemetry
 from netscope.operators.util import scratch_path
 from netscope.sources.packets_json import ERRORS_TYPE
 from netscope.sources.tables import table_stream
-from netscope.streaming import jobs
+from netscope.streaming import alerts, jobs
 from netscope.streaming.sinks import BatchFolders, Changelog, drain_once, file_sink, read_batch_folders, run
 
 PACKET_SCHEMA = T.StructType([
@@ -132,3 +132,10 @@ def stream_sensor_liveness(spark: SparkSession, folder: str, threshold_seconds:
     beats = telemetry.parse_heartbeats(table_stream(spark, folder, "heartbeats"))
     drain_once(file_sink(beats, out, ck))
     return telemetry.heartbeat_gaps(spark.read.parquet(out), threshold_seconds)
+
+
+def sensor_gap_alerts_stream(spark: SparkSession, folder: str, threshold_seconds: float = alerts.THRESHOLD_SECONDS) -> DataFrame:
+    """Alerts for silent sensors after all heartbeats have streamed in: closed silences and those that last."""
+    beats = telemetry.parse_heartbeats(table_stream(spark, folder, "heartbeats"))
+    runs = _changelog(spark, "sensor_gap_alerts", alerts.presence_stream(beats, threshold_seconds), ["instance", "first_beat"])
+    return alerts.silence_alerts(runs, threshold_seconds)
