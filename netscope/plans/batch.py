@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from netscope.operators import approx, flows, graph, lag, packets, reports, rules, series, telemetry, verbose
+from netscope.operators import approx, attacks, flows, graph, lag, packets, reports, rules, series, telemetry, verbose
 from netscope.operators.ordered import sessions
 from netscope.operators.rules import PACKET_FIELDS, errors_column
 from netscope.operators.util import reliable_checkpoint, scratch_path
+from netscope.plans import stores
 from netscope.sources import sinks
 from netscope.sources.flows_csv import read_flow_text, write_flow_csv
 from netscope.sources.packets_json import ERRORS_TYPE, read_json_lines, write_json_lines
@@ -455,17 +456,7 @@ def flow_throughput_job(spark: SparkSession, csv_path: str, series_path: str, re
 def upsert_packets(spark: SparkSession, batch_lines: DataFrame, store_path: str) -> int:
     """Merge one delivery of capture lines into the packet store on line_id."""
     typed = packets.type_packets(packets.parse_lines(batch_lines), keep_capture_date=True)
-    return sinks.merge_new_keys(spark, typed, store_path, key="line_id", partition="capture_date")
-
-
-def merge_flow_files(spark: SparkSession, flow_text: DataFrame, store_path: str,
-                     lo: str = flows.DEFAULT_RANGE[0], hi: str = flows.DEFAULT_RANGE[1]) -> int:
-    """Add the per-second shares of flow files not merged yet into the series store."""
-
-    def per_second(records):
-        return flows.bytes_per_second(flows.spread_flows(flows.flow_intervals(flows.typed_flows(records), lo, hi)))
-
-    return sinks.SeriesStore(spark, store_path).merge(flow_text, per_second)
+    return stores.packet_store(spark, store_path).merge(typed, "line_id")
 
 
 # --- packets and load, packets as flows -------------------------------------
@@ -485,3 +476,8 @@ def flows_from_packets(spark: SparkSession, folder: str) -> DataFrame:
     found = reliable_checkpoint(flows.flows_from_packets(_typed(spark, folder)))
     write_packet_flows(found, scratch_path(spark, "packet_flows"))
     return found
+
+
+def score_flow_attacks(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each flow of the last days is an attack, learned from the labels of earlier ones."""
+    return attacks.score_flow_attacks(flows.type_flow_records(read_table(spark, folder, "flow_records")))

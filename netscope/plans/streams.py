@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from netscope.operators import telemetry
 from netscope.operators.util import scratch_path
+from netscope.plans.stores import PACKET_STORE_COLUMNS, packet_store, store_packets
 from netscope.sources.packets_json import ERRORS_TYPE
 from netscope.sources.tables import table_stream
 from netscope.streaming import alerts, jobs
@@ -73,11 +74,10 @@ def packet_stream_to_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed micro-batches appended to a Parquet store partitioned by capture_date."""
+    """Typed micro-batches appended to the packet store, each once."""
     out, ck = _paths(spark, "write_store")
-    drain_once(file_sink(jobs.typed_packet_stream(_lines(spark, folder)), out, ck, partition_by=["capture_date"]))
-    return spark.read.parquet(out).select("line_id", "sensor", "capture_date", "ts", "source", "destination",
-                                          "flags", "length")
+    store_packets(_lines(spark, folder), out, ck)
+    return packet_store(spark, out).read().select(*PACKET_STORE_COLUMNS)
 
 
 def stream_dedupe_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,24 +94,34 @@ def _changelog(spark, name, df, keys):
     return log.read(spark, keys)
 
 
+# Each live report: its stream, the table it reads and the keys of its rows.
+LIVE_REPORTS = {
+    "stream_bytes_by_second_flag": (jobs.bytes_by_second_flag_stream, "packet_lines", ["second", "flag_group"]),
+    "stream_packets_by_source_minute": (jobs.packets_by_source_minute_stream, "packet_lines", ["minute", "source"]),
+    "stream_flow_bytes_per_second": (jobs.flow_bytes_per_second_stream, "flow_records", ["second"]),
+    "stream_cpu_usage": (jobs.cpu_usage_stream, "cpu_snapshots", ["instance", "minute"]),
+}
+
+
+def _live_report(spark, folder, name):
+    report, table, keys = LIVE_REPORTS[name]
+    return _changelog(spark, name, report(table_stream(spark, folder, table)), keys)
+
+
 def stream_bytes_by_second_flag(spark: SparkSession, folder: str) -> DataFrame:
-    return _changelog(spark, "stream_bytes_by_second_flag",
-                      jobs.bytes_by_second_flag_stream(_lines(spark, folder)), ["second", "flag_group"])
+    return _live_report(spark, folder, "stream_bytes_by_second_flag")
 
 
 def stream_packets_by_source_minute(spark: SparkSession, folder: str) -> DataFrame:
-    return _changelog(spark, "stream_packets_by_source_minute",
-                      jobs.packets_by_source_minute_stream(_lines(spark, folder)), ["minute", "source"])
+    return _live_report(spark, folder, "stream_packets_by_source_minute")
 
 
 def stream_flow_bytes_per_second(spark: SparkSession, folder: str) -> DataFrame:
-    return _changelog(spark, "stream_flow_bytes_per_second",
-                      jobs.flow_bytes_per_second_stream(table_stream(spark, folder, "flow_records")), ["second"])
+    return _live_report(spark, folder, "stream_flow_bytes_per_second")
 
 
 def stream_cpu_usage(spark: SparkSession, folder: str) -> DataFrame:
-    return _changelog(spark, "stream_cpu_usage",
-                      jobs.cpu_usage_stream(table_stream(spark, folder, "cpu_snapshots")), ["instance", "minute"])
+    return _live_report(spark, folder, "stream_cpu_usage")
 
 
 def cpu_snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:

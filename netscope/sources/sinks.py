@@ -1,4 +1,4 @@
-"""Batch sinks: quarantine tables, the throughput CSV and merged stores."""
+"""Batch sinks: quarantine tables, the throughput CSV and the merged flow series."""
 
 from __future__ import annotations
 
@@ -36,31 +36,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def merge_new_keys(spark: SparkSession, batch: DataFrame, path: str, key: str = "line_id",
-                   partition: str = "capture_date") -> int:
-    """Upsert ``batch`` into the Parquet table at ``path``, partitioned by ``partition``.
-
-    Rows with equal ``key`` are identical, so an upsert only has to insert the
-    keys the table does not hold yet: the batch is deduplicated (a distinct,
-    since copies are identical), anti-joined
-    with the stored keys (only the key columns are read), and the remainder
-    appended.  Replaying a batch, or merging batches in any order, leaves the
-    same table.  Returns the number of rows inserted.
-    """
-    new = batch.distinct()
-    if _exists(spark, path):
-        stored = spark.read.parquet(path).select(partition, key)
-        new = new.join(stored, [partition, key], "left_anti")
-    new = new.cache()
-    try:
-        n = new.count()
-        if n:
-            new.write.mode("append").partitionBy(partition).parquet(path)
-    finally:
-        new.unpersist()
-    return n
-
-
 class SeriesStore:
     """A per-second sum table merged from flow files, each file applied once.
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from netscope.sources.snapshots import ORDER, SnapshotTable
+
 
 def file_sink(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
               partition_by=None, output_mode: str = "append") -> DataStreamWriter:
@@ -108,21 +110,31 @@ def read_batch_folders(spark: SparkSession, path: str, schema=None, fmt: str = "
 class Changelog:
     """Sink for update-mode aggregates: each batch's changed rows, read back as the latest per key.
 
-    Batch ``n`` writes its updated rows to ``<path>/batch_id=n`` (overwrite,
-    so retries are idempotent); the current table keeps, for every key, the
-    row of the highest batch id that touched it.
+    :meth:`fold` shrinks what many batches have left to one stored row per key;
+    readers and later batches are not affected.
     """
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        SnapshotTable(batch.sparkSession, self.path).append(batch, "changes", batch_id)
+
+    def stored(self, spark: SparkSession) -> DataFrame:
+        """Every stored change, those that later ones replace included."""
+        return SnapshotTable(spark, self.path).read()
 
     def read(self, spark: SparkSession, keys) -> DataFrame:
-        df = spark.read.parquet(self.path)
-        values = [c for c in df.columns if c not in keys and c != "batch_id"]
-        latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+        return self._latest(self.stored(spark), keys)
+
+    def fold(self, spark: SparkSession, keys) -> None:
+        """Keep only the latest row of every key."""
+        SnapshotTable(spark, self.path).rewrite(lambda changes: self._latest(changes, keys))
+
+    @staticmethod
+    def _latest(changes: DataFrame, keys) -> DataFrame:
+        values = [c for c in changes.columns if c not in keys and c != ORDER]
+        latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(ORDER)).alias("_v"))
         return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from netscope.operators import packets
 from netscope.operators.rules import PACKET_FIELDS, errors_column
 from netscope.sources import flows_csv, packets_json, sinks, text
-from netscope.plans import batch
+from netscope.plans import batch, stores
 from tests.compare import rows_of_spark
 from tests.test_packets import feed
 
@@ -95,7 +95,7 @@ def test_packet_store_merge_is_idempotent(spark, tmp_dir):
     assert batch.upsert_packets(spark, lines, store) == 8
     assert batch.upsert_packets(spark, lines, store) == 0
     assert batch.upsert_packets(spark, lines.where("line_id < 4"), store) == 0
-    assert spark.read.parquet(store).count() == 8
+    assert stores.packet_store(spark, store).read().count() == 8
 
 
 def test_series_store_applies_each_file_once(spark, tmp_dir):
@@ -104,8 +104,8 @@ def test_series_store_applies_each_file_once(spark, tmp_dir):
     recs = records(spark).withColumn("source_file", F.when(F.col("flow_id") < "c", "f1").otherwise("f2"))
     store = f"{tmp_dir}/series"
     args = ("2024-03-05 09:00:00", "2024-03-05 09:30:00")
-    assert batch.merge_flow_files(spark, recs.where("source_file = 'f2'"), store, *args) == 1
-    assert batch.merge_flow_files(spark, recs, store, *args) == 1
-    assert batch.merge_flow_files(spark, recs, store, *args) == 0
+    assert stores.merge_flow_files(spark, recs.where("source_file = 'f2'"), store, *args) == 1
+    assert stores.merge_flow_files(spark, recs, store, *args) == 1
+    assert stores.merge_flow_files(spark, recs, store, *args) == 0
     got = {r.second.second: r.flow_bytes for r in sinks.SeriesStore(spark, store).read().collect()}
     assert got == {0: 200.0, 1: 250.0, 2: 200.0, 5: 30.0, 6: 30.0}
