@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from netscope.functions.flags import flag_group
 from netscope.operators.quantiles import approx_quantiles
+from netscope.operators.util import reliable_checkpoint
 
 
 def approx_distinct_sources_per_minute(packets: DataFrame, rsd: float | None = None) -> DataFrame:
@@ -30,11 +31,11 @@ def approx_top_destinations(parsed: DataFrame, min_share: float = 0.01) -> DataF
     """Destinations carrying at least ``min_share`` of all packets.
 
     Counts come from a map-side combined aggregation (one row per task and
-    destination crosses the network), so they are exact; the total is a
-    one-row aggregate joined to every candidate.
+    destination crosses the network), so they are exact; the total is their
+    sum, a single row joined to every candidate.
     """
-    counts = parsed.groupBy("destination").agg(F.count(F.lit(1)).alias("packets"))
-    total = parsed.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
+    counts = reliable_checkpoint(parsed.groupBy("destination").agg(F.count(F.lit(1)).alias("packets")))
+    total = counts.agg(F.sum("packets").alias("_total")).withColumn("_one", F.lit(1))
     joined = counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
     return (joined.where(F.col("destination").isNotNull()
                          & (F.col("packets") >= F.lit(min_share) * F.col("_total")))

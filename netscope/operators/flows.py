@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from netscope.functions.text import strip_ws
 from netscope.operators.ordered import sessions, with_next
 from netscope.operators.series import fill_series
+from netscope.operators.util import reliable_checkpoint
 
 # Value of flow_id on header rows repeated by concatenated files.
 HEADER_FLOW_ID = " Flow ID"
@@ -158,17 +159,25 @@ def _second_bounds(intervals: DataFrame):
     return s0, s1, n
 
 
-def spread_flows(intervals: DataFrame) -> DataFrame:
-    """One row per second a flow touches, each with an equal share of its bytes."""
+def _each_second(d: DataFrame, first: str, last: str) -> DataFrame:
+    """Repeat every row for each ``second`` from ``first`` to ``last``: by day, then by second, so no array spans more than a day."""
+    days = d.withColumn("_day", F.explode(F.sequence(F.date_trunc("day", first), F.date_trunc("day", last), F.expr("INTERVAL 1 DAY"))))
+    end = F.least(F.col(last), F.col("_day") + F.expr("INTERVAL 86399 SECONDS"))
+    return days.withColumn("second", F.explode(F.sequence(F.greatest(first, "_day"), end, F.expr("INTERVAL 1 SECOND")))).drop("_day")
+
+
+def _with_share(intervals: DataFrame) -> DataFrame:
+    """Flows with their first and last second and the bytes that each second gets; backward ones have no share."""
     s0, s1, n = _second_bounds(intervals)
-    d = intervals.select("flow_id", "timestamp", "flow_bytes_per_s", "delta",
-                         s0.alias("_s0"), s1.alias("_s1"), n.alias("_n")).where(F.col("_n") >= 1)
+    d = intervals.select("*", s0.alias("_s0"), s1.alias("_s1"), n.alias("_n"))
     share = F.nanvl(F.col("flow_bytes_per_s") * F.col("delta") / F.col("_n"), F.lit(0.0))
-    return d.select(
-        "flow_id", F.col("timestamp").alias("start"),
-        F.explode(F.sequence(F.col("_s0"), F.col("_s1"), F.expr("INTERVAL 1 SECOND"))).alias("second"),
-        share.alias("share"),
-    )
+    return d.withColumn("share", F.when(F.col("_n") >= 1, share))
+
+
+def spread_flows(intervals: DataFrame) -> DataFrame:
+    """One row per second a flow touches, each with an equal share of its bytes."""
+    d = _with_share(intervals).where(F.col("_n") >= 1)
+    return _each_second(d, "_s0", "_s1").select("flow_id", F.col("timestamp").alias("start"), "second", "share")
 
 
 def bytes_per_second(shares: DataFrame) -> DataFrame:
@@ -181,10 +190,12 @@ def flow_bytes_per_second(flows: DataFrame, lo: str = DEFAULT_RANGE[0], hi: str
 
     Flows that end before they start carry no bytes but count for the range.
     """
-    intervals = flow_intervals(flows, lo, hi)
-    s0, s1, _ = _second_bounds(intervals)
-    bounds = intervals.agg(F.min(s0).alias("lo"), F.max(s1).alias("hi"))
-    return fill_series(bytes_per_second(spread_flows(intervals)), "flow_bytes", 0.0, bounds)
+    d = _with_share(flow_intervals(flows, lo, hi))
+    # A backward flow gives one row without a share, so that the table of sums also holds the range.
+    d = d.withColumn("_until", F.greatest("_s0", "_s1"))
+    sums = reliable_checkpoint(_each_second(d, "_s0", "_until").groupBy("second").agg(
+        F.sum("share").alias("flow_bytes"), F.min("_s0").alias("lo"), F.max("_s1").alias("hi")))
+    return fill_series(sums.select("second", "flow_bytes"), "flow_bytes", 0.0, sums.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")))
 
 
 def timestamp_gaps(flows: DataFrame, bucket: str = "day") -> DataFrame:

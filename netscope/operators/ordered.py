@@ -26,10 +26,10 @@ def with_next(df: DataFrame, keys, order_col: str, out: str, bucket: str = "day"
     first).  The last value of each key gets null.
     """
     keys = list(keys)
-    d = _bucketed(df, order_col, bucket)
+    d = _bucketed(reliable_checkpoint(df), order_col, bucket)  # read twice
     w = Window.partitionBy(*keys, "_b").orderBy(order_col)
-    d = d.withColumn("_nx", F.lead(order_col).over(w))
     firsts = d.groupBy(*keys, "_b").agg(F.min(order_col).alias("_first"))
+    d = d.withColumn("_nx", F.lead(order_col).over(w))
     wb = Window.partitionBy(*keys).orderBy("_b") if keys else Window.orderBy("_b")
     firsts = firsts.select(*keys, "_b", F.lead("_first").over(wb).alias("_next_first"))
     d = d.join(firsts, [*keys, "_b"], "left")

@@ -58,12 +58,16 @@ def record_counts(lines: DataFrame) -> DataFrame:
 def length_per_document(lines_typed: DataFrame) -> DataFrame:
     """Every feed row with the maximum length over the rows of its line_id.
 
-    The maximum is a map-side combined aggregate (one row per line_id), joined
-    back to the rows; a line_id with a huge number of copies is split by the
-    adaptive skew join instead of landing in one window task.
+    Rows with the same line_id and length are counted before they move, so that
+    a line with a huge number of copies is one row in the window.  Afterwards
+    they are repeated as often as they occurred, in blocks of bounded size.
     """
-    top = lines_typed.groupBy("line_id").agg(F.max("length").alias("max_length"))
-    return lines_typed.join(top, "line_id", "left").select("line_id", "length", "max_length")
+    counts = lines_typed.groupBy("line_id", "length").agg(F.count(F.lit(1)).alias("n"))
+    top = counts.withColumn("max_length", F.max("length").over(Window.partitionBy("line_id")))
+    block = 100_000
+    blocks = top.withColumn("before", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(block).cast("long"))))
+    times = F.least(F.col("n") - F.col("before"), F.lit(block)).cast("int")
+    return blocks.select("line_id", "length", "max_length", F.explode(F.array_repeat(F.lit(True), times))).drop("col")
 
 
 def top_endpoints(counts: DataFrame, endpoint_col: str, k: int = 20) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netscope.operators.util import reliable_checkpoint
+
 
 def second_spine(bounds: DataFrame, lo: str = "lo", hi: str = "hi") -> DataFrame:
     """Every second from ``lo`` to ``hi`` inclusive, for a one-row ``bounds``.
@@ -13,7 +15,7 @@ def second_spine(bounds: DataFrame, lo: str = "lo", hi: str = "hi") -> DataFrame
     out to one row per day, which is redistributed before each day fans out to
     its seconds, so no single task generates the whole span.
     """
-    days = bounds.where(F.col(lo).isNotNull() & F.col(hi).isNotNull()).select(
+    days = bounds.where(F.col(lo) <= F.col(hi)).select(
         F.col(lo).alias("_lo"), F.col(hi).alias("_hi"),
         F.explode(F.sequence(F.date_trunc("day", F.col(lo)), F.date_trunc("day", F.col(hi)),
                              F.expr("INTERVAL 1 DAY"))).alias("_day"))
@@ -30,6 +32,7 @@ def fill_series(values: DataFrame, value_col: str, zero, bounds: DataFrame | Non
     ``values``.
     """
     if bounds is None:
+        values = reliable_checkpoint(values)  # read twice, and at most one row per second
         bounds = values.agg(F.min("second").alias("lo"), F.max("second").alias("hi"))
     spine = second_spine(bounds)
     return (spine.join(values, "second", "left")

@@ -3,6 +3,8 @@
 import datetime as dt
 import math
 
+from pyspark.sql import functions as F
+
 from netscope.operators import flows
 
 HEADER = [" Flow ID", " Timestamp", " Flow Duration", "Flow Bytes/s", "x.csv"]
@@ -79,3 +81,13 @@ def test_range_of_backward_flows_and_oversized_durations(spark):
         "flow_id", "timestamp(t) timestamp", "flow_duration", "flow_bytes_per_s")
     series = flows.flow_bytes_per_second(typed, "2024-03-05", "2024-03-06").orderBy("second").collect()
     assert [(r.second.second, r.flow_bytes) for r in series] == [(3, 0.0), (4, 0.0), (5, 5.0), (6, 5.0)]
+
+
+def test_long_and_backward_flows(spark):
+    rows = [("long", dt.datetime(2024, 3, 5, 22), 3 * 86_400_000 - 1000, 2.0), ("back", dt.datetime(2024, 3, 5, 23), -7_200_000, 1.0)]
+    typed = spark.createDataFrame(rows, "flow_id string, timestamp timestamp, flow_duration long, flow_bytes_per_s double")
+    series = flows.flow_bytes_per_second(typed).agg(F.count("second"), F.min("second"), F.sum("flow_bytes"), F.max("flow_bytes")).first()
+    n = 3 * 86_400
+    assert series[:2] == (n, dt.datetime(2024, 3, 5, 22)) and abs(series[2] - 2.0 * (n - 1)) < 1e-3 and series[3] == 2.0 * (n - 1) / n
+    only = flows.flow_bytes_per_second(typed.where("flow_id = 'back'"))
+    assert only.count() == 0

@@ -43,3 +43,14 @@ def test_sessions_share_the_windowed_shuffle(spark):
     # Parse and dedupe once, one windowed shuffle shared by the summary and
     # the join, small summary shuffles and the final aggregation.
     assert final.count("Exchange hashpartitioning") <= 8
+
+
+def test_tables_are_scanned_once(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    for name in ("fill_seconds", "flow_bytes_per_second", "length_per_document", "heartbeat_gaps", "timestamp_gaps",
+                 "approx_top_destinations"):
+        df = getattr(batch, name)(spark, folder)
+        df.write.format("noop").mode("overwrite").save()  # a written query shows which shuffles it shares
+        df.collect()
+        final = _plan(df).split("Initial Plan")[0]
+        assert final.count("FileScan") <= 1, name
