@@ -104,6 +104,22 @@ def with_latest(events: DataFrame, states: DataFrame, keys, at: str, value: str,
             .select(*events.columns, F.coalesce("_seen", "_carried").alias(value)))
 
 
+def running_totals(df: DataFrame, keys, at: str, values, width: int) -> DataFrame:
+    """Replace each of ``values`` by its sum over all rows of the same ``keys`` up to the row's ``at``.
+
+    ``at`` is a whole number that occurs once per key.  Sums are taken inside
+    pieces of ``width`` and carried on from piece to piece.
+    """
+    keys, values = list(keys), list(values)
+    d = reliable_checkpoint(df.withColumn("_b", F.floor(F.col(at) / width)))  # read twice
+    upto = Window.partitionBy(*keys, "_b").orderBy(at).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = d.groupBy(*keys, "_b").agg(*(F.sum(v).alias(f"_{v}") for v in values)).select(
+        *keys, "_b", *(F.coalesce(F.sum(f"_{v}").over(before), F.lit(0)).alias(f"_{v}") for v in values))
+    return (d.withColumns({v: F.sum(v).over(upto) for v in values}).join(pieces, [*keys, "_b"])
+            .withColumns({v: F.col(v) + F.col(f"_{v}") for v in values}).select(*df.columns))
+
+
 def rank_within(df: DataFrame, group_cols, order_cols, out: str = "rank") -> DataFrame:
     """Row number (bigint, from 1) within ``group_cols`` in the order ``order_cols``.
 

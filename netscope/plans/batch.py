@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from netscope.operators import approx, attacks, flows, graph, lag, packets, reports, rules, series, telemetry, verbose
+from netscope.operators import approx, attacks, attacks_on_packets, flows, graph, lag, packets, reports, rules, series, telemetry, verbose
 from netscope.operators.ordered import sessions
 from netscope.operators.rules import PACKET_FIELDS, errors_column
 from netscope.operators.util import reliable_checkpoint, scratch_path
@@ -21,7 +21,7 @@ from netscope.sources import sinks
 from netscope.sources.flows_csv import read_flow_text, write_flow_csv
 from netscope.sources.packets_json import ERRORS_TYPE, read_json_lines, write_json_lines
 from netscope.sources.tables import read_table
-from netscope.sources.text import lines_to_messages
+from netscope.sources.text import lines_to_messages, publish
 
 
 def _lines(spark, folder):
@@ -370,9 +370,11 @@ def sensor_health_hourly(spark: SparkSession, folder: str) -> DataFrame:
                                           read_table(spark, folder, "sensors"))
 
 
-def publish_heartbeats(spark: SparkSession, folder: str) -> DataFrame:
-    """The heartbeat messages as they would be published (no broker is contacted)."""
-    return telemetry.heartbeat_messages(_beats(spark, folder))
+def publish_heartbeats(spark: SparkSession, folder: str, fmt: str = "parquet", **options) -> DataFrame:
+    """Publish a heartbeat message for every beat, by default to files instead of a broker."""
+    messages = reliable_checkpoint(telemetry.heartbeat_messages(_beats(spark, folder)))
+    publish(messages, fmt, **(options or {"path": scratch_path(spark, "heartbeat_messages")}))
+    return messages
 
 
 # --- verbose capture files --------------------------------------------------
@@ -431,9 +433,11 @@ def write_packets_json(spark: SparkSession, folder: str) -> DataFrame:
     return read_json_lines(spark, out, schema)
 
 
-def relay_lines_to_topic(spark: SparkSession, folder: str, topic: str = "packets") -> DataFrame:
-    """The messages the relay publishes: one per distinct line with text (no broker is contacted)."""
-    return lines_to_messages(_lines(spark, folder), topic)
+def relay_lines_to_topic(spark: SparkSession, folder: str, topic: str = "packets", fmt: str = "parquet", **options) -> DataFrame:
+    """Publish one message per distinct line with text, by default to files instead of a broker."""
+    messages = reliable_checkpoint(lines_to_messages(_lines(spark, folder), topic))
+    publish(messages, fmt, **(options or {"path": scratch_path(spark, "line_messages")}))
+    return messages
 
 
 # --- file-based jobs ----------------------------------------------------------
@@ -481,3 +485,14 @@ def flows_from_packets(spark: SparkSession, folder: str) -> DataFrame:
 def score_flow_attacks(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each flow of the last days is an attack, learned from the labels of earlier ones."""
     return attacks.score_flow_attacks(flows.type_flow_records(read_table(spark, folder, "flow_records")))
+
+
+def scanning_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per host the most different services it tried to open within any hour."""
+    return attacks_on_packets.scanning_hosts(_typed(spark, folder, ("time", "source", "destination", "flags")))
+
+
+def label_attack_packets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every packet between two hosts with the labelled attacks that it belongs to."""
+    return attacks_on_packets.label_attack_packets(
+        _typed(spark, folder, ("time", "source", "destination")), flows.type_flow_records(read_table(spark, folder, "flow_records")))

@@ -15,14 +15,6 @@ def text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path)
 
 
-def text_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of text files as they land in ``path``."""
-    reader = spark.readStream.option("lineSep", "\n")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.text(path)
-
-
 def whole_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """One row per new file: ``value`` = its whole text, ``path`` = where it lies."""
     reader = spark.readStream
@@ -32,13 +24,16 @@ def whole_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.text(path, wholetext=True).select("value", F.col("_metadata.file_path").alias("path"))
 
 
-def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """Newline-delimited text from a TCP socket as a stream of ``value`` rows.
+def live_lines(spark: SparkSession, fmt: str = "socket", **options) -> DataFrame:
+    """Newline-delimited capture text as a stream of ``value`` rows.
 
-    Spark's socket source is for development: it keeps no replayable offsets,
-    so a restarted query cannot recover what it missed.
+    By default it comes from a TCP socket (options ``host`` and ``port``).
+    Spark's socket source keeps no offsets, so a restarted query cannot recover
+    what it missed; with the format ``text`` and a ``path``, files that a relay
+    leaves there can be read again.
     """
-    return spark.readStream.format("socket").option("host", host).option("port", int(port)).load()
+    reader = spark.readStream.format(fmt).options(**options)
+    return (reader.option("lineSep", "\n") if fmt == "text" else reader).load().select("value")
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str | None = None, pattern: str | None = None,
@@ -66,8 +61,11 @@ def lines_to_messages(lines: DataFrame, topic: str = "packets") -> DataFrame:
     return d.select(F.lit(topic).alias("topic"), F.col("sensor").alias("key"), "value", "line_id")
 
 
-def publish(messages: DataFrame, servers: str) -> None:
-    """Write ``topic, key, value`` rows to Kafka (batch)."""
-    cols = [c for c in ("topic", "key", "value") if c in messages.columns]
-    (messages.select(*[F.col(c).cast("string") if c != "value" else F.col(c) for c in cols])
-     .write.format("kafka").option("kafka.bootstrap.servers", servers).save())
+def message_columns(messages: DataFrame) -> DataFrame:
+    """What a message consists of for a broker: ``topic, key, value`` as far as present, as text."""
+    return messages.select(*(F.col(c).cast("string").alias(c) for c in ("topic", "key", "value") if c in messages.columns))
+
+
+def publish(messages: DataFrame, fmt: str = "kafka", **options) -> None:
+    """Send messages to their topics (``kafka`` with ``kafka.bootstrap.servers``), or append them to files of another format."""
+    message_columns(messages).write.format(fmt).mode("append").options(**options).save()

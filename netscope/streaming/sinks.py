@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from netscope.sources.snapshots import ORDER, SnapshotTable
+from netscope.sources.text import message_columns
 
 
 def file_sink(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
@@ -146,11 +147,6 @@ def console_preview(df: DataFrame, rows: int = 10, checkpoint: str | None = None
     return w
 
 
-def kafka_sink(df: DataFrame, servers: str, checkpoint: str, topic: str | None = None) -> DataStreamWriter:
-    """Publish ``value`` (and ``key``/``topic`` when present) to Kafka, checkpointed."""
-    cols = [c for c in ("topic", "key", "value") if c in df.columns]
-    w = (df.select(*cols).writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
-         .option("checkpointLocation", checkpoint))
-    if topic is not None:
-        w = w.option("topic", topic)
-    return w
+def message_sink(messages: DataFrame, checkpoint: str, fmt: str = "kafka", **options) -> DataStreamWriter:
+    """Publish a stream of messages as :func:`netscope.sources.text.publish` does a table."""
+    return message_columns(messages).writeStream.format(fmt).options(**options).option("checkpointLocation", checkpoint)
