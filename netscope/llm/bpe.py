@@ -22,8 +22,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from netscope.llm.text import as_bytes, binary_column, gather_lists, laid_out, slabs, whole_texts
+from netscope.llm.text import as_bytes, binary_column, gather_lists, laid_out, slabs
 
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # White space on both sides of a cut changes how it is grouped, so such texts are cut by WORD alone.
@@ -218,7 +219,8 @@ def encode_documents(documents: DataFrame, coder: BytePairCoder) -> DataFrame:
     """``doc_id, n_tokens, ids`` for every document, from its whole text.
 
     ``ids`` holds little-endian unsigned 32-bit integers.  Empty and null texts
-    have none.  Special tokens spelled out in a text get their own id.
+    have none, and rows without ``doc_id`` are encoded like others.  Special
+    tokens spelled out in a text get their own id.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,7 +234,8 @@ def encode_documents(documents: DataFrame, coder: BytePairCoder) -> DataFrame:
                     [batch["doc_id"].slice(lo, hi - lo), pa.array(np.diff(ends)), binary_column(ids.view(np.uint8), ends * 4)],
                     names=["doc_id", "n_tokens", "ids"])
 
-    return whole_texts(documents).mapInArrow(encode, "doc_id long, n_tokens long, ids binary")
+    texts = documents.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
+    return texts.mapInArrow(encode, "doc_id long, n_tokens long, ids binary")
 
 
 def decode_documents(encoded: DataFrame, coder: BytePairCoder) -> DataFrame:

@@ -139,7 +139,8 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
 
     There is one row for each document and pass over its source, with the parts
     that the pass takes in their old order and with their white space.  The
-    column ``n_chars``, if there is one, follows the new text.
+    column ``n_chars``, if there is one, follows the new text.  Rows without
+    ``doc_id`` have no part in the plan and come once, as they are.
     """
     taken = mix.pieces.groupBy("doc_id", "pass").agg(F.array_sort(F.collect_list(F.struct("first_word", "n_words"))).alias("_parts"))
     words = F.regexp_extract_all("text", F.lit(f"{SPACE}*{WORD}"), F.lit(0))
@@ -147,4 +148,4 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     out = documents.join(taken.drop("pass"), "doc_id").withColumn("_words", words).withColumn("text", text)
     if "n_chars" in documents.columns:
         out = out.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return out.select(*documents.columns)
+    return out.select(*documents.columns).unionByName(documents.where(F.col("doc_id").isNull()))

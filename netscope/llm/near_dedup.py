@@ -268,6 +268,9 @@ def _grouped(links: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
-    """One document of each group of near duplicates, with all its columns."""
-    kept = near_duplicate_groups(documents, percent).where("kept").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi")
+    """One document of each group of near duplicates, with all its columns.
+
+    Rows without ``doc_id`` cannot be named in a group, and stay.
+    """
+    dropped = near_duplicate_groups(documents, percent).where("not kept").select("doc_id")
+    return documents.join(dropped, "doc_id", "left_anti")

@@ -133,7 +133,7 @@ def test_mix_reaches_targets_and_keeps_words(documents):
         assert sum(taken.get(r.doc_id, 0) for r in own) == pytest.approx(own[0].target, rel=0.05, abs=32)
     mixed = mixing.mixed_documents(documents, mix)
     assert mixed.columns == documents.columns
-    assert sum(len((r.text or "").split()) for r in mixed.collect()) == sum(taken.values())
+    assert sum(len((r.text or "").split()) for r in mixed.where("doc_id is not null").collect()) == sum(taken.values())
 
 
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -144,6 +144,7 @@ def test_tokens_equal_the_library(documents, spark, tmp_dir, file):
     library, definition = Tokenizer.from_file(path), open(path, encoding="utf-8").read()
     want = {i: library.encode(t, add_special_tokens=False).ids for i, t in texts_by_id().items()}
     if file.startswith("byte"):
+        want[None] = library.encode("no id", add_special_tokens=False).ids
         coder = bpe.load_coder(path)
         for r in bpe.decode_documents(bpe.encode_documents(documents, coder), coder).collect():
             assert np.frombuffer(r.ids, "<u4").tolist() == want[r.doc_id]
