@@ -150,7 +150,7 @@ def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = as_bytes(batch["text"])
-        for lo, hi in slabs(offsets, 1 << 25):
+        for lo, hi in slabs(offsets, 1 << 23):
             hashes, ends = shingle_sets(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo])
             sizes = np.diff(ends)
             keys = band_keys(sketches(hashes, ends))
