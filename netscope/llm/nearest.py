@@ -52,7 +52,7 @@ def chi_square_quantile(certainty: float, dimensions: int = DIMENSIONS) -> float
 
 @dataclass(frozen=True)
 class Projection:
-    """Random directions for vectors of up to the length ``longest``.
+    """Random directions for vectors of up to the length ``longest``, which counts as 1.
 
     With one more component all vectors are equally long, and the nearest one
     has the largest inner product with a query.  ``reach`` is the quantile up to
@@ -64,16 +64,20 @@ class Projection:
     reach: float
 
     def of_vectors(self, vectors: np.ndarray) -> np.ndarray:
-        rest = np.sqrt(np.maximum(self.longest ** 2 - np.einsum("ij,ij->i", vectors, vectors), 0))
-        return np.column_stack([vectors, rest]) @ self.directions
+        scaled = vectors / self.longest
+        rest = np.sqrt(np.maximum(1 - np.einsum("ij,ij->i", scaled, scaled), 0))
+        return np.column_stack([scaled, rest]) @ self.directions
 
     def of_query(self, query: np.ndarray) -> np.ndarray:
-        return query * (self.longest / np.sqrt(query @ query)) @ self.directions[:-1]
+        return query / np.sqrt(query @ query) @ self.directions[:-1]
 
-    def limit(self, query: np.ndarray, least: float) -> float:
-        """The squared projected distance that vectors with an inner product of ``least`` hardly exceed."""
-        true = 2 * self.longest ** 2 - 2 * least * self.longest / np.sqrt(query @ query)
-        return self.reach * max(true, 0) + 1e-9 * self.longest ** 2  # rounding must not part equal vectors
+    def scale(self, query: np.ndarray) -> float:
+        """What an inner product of 1 between scaled vectors means for the original ones."""
+        return self.longest * float(np.sqrt(query @ query))
+
+    def limit(self, least: float) -> float:
+        """The squared projected distance that vectors with a scaled inner product of ``least`` hardly exceed."""
+        return self.reach * max(2 - 2 * least, 0) + 1e-9  # rounding must not part equal vectors
 
 
 def box_distances(low: np.ndarray, high: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -99,43 +103,46 @@ def kd_leaves(points: np.ndarray, size: int = LEAF) -> tuple[np.ndarray, np.ndar
 class ProjectedIndex:
     """Vectors that can be searched for the largest inner products with a query.
 
-    ``verified`` counts the vectors that searches have compared with their query.
+    Searches compare in single precision, and once more in double precision what
+    may be among the best.  ``verified`` counts the vectors compared so far.
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, projection: Projection) -> None:
         self.projection, self.verified = projection, 0
         projected = projection.of_vectors(vectors)
         order, self.ends = kd_leaves(projected)
-        self.ids, self.vectors, self.projected = ids[order], vectors[order], projected[order]
+        self.ids, self.vectors = ids[order], vectors[order]
+        self.projected, self.scaled = projected[order].astype(np.float32), (self.vectors / projection.longest).astype(np.float32)
         self.low = np.minimum.reduceat(self.projected, self.ends[:-1])
         self.high = np.maximum.reduceat(self.projected, self.ends[:-1])
+        self.slack = 2 * vectors.shape[1] * float(np.finfo(np.float32).eps)
 
     def search(self, query: np.ndarray, k: int, but: int | None = None, least: float = NO_BOUND) -> tuple[np.ndarray, np.ndarray]:
         """Ids and inner products of about the ``k`` best vectors, best first.
 
-        The id ``but`` is left out, and so is what lies below ``least``.
+        The id ``but`` is left out, and so is what lies well below ``least``.
         """
-        at = self.projection.of_query(query)
-        slack = 1e-9 * self.projection.longest * float(np.sqrt(query @ query))
-        away = box_distances(self.low, self.high, at)
-        limit = np.inf if least == NO_BOUND else self.projection.limit(query, least)
+        at = self.projection.of_query(query).astype(np.float32)
+        scaled = (query / np.sqrt(query @ query)).astype(np.float32)
+        least = least / self.projection.scale(query) - self.slack
+        away, limit = box_distances(self.low, self.high, at), self.projection.limit(least)
         order, done, step = np.argsort(away), 0, 2
-        best, scores = np.zeros(0, dtype=np.int64), np.zeros(0)
+        best, scores = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.float32)
         while done < len(order) and away[order[done]] <= limit:
             rows = np.concatenate([np.arange(self.ends[i], self.ends[i + 1]) for i in np.sort(order[done:done + step])])
             apart = self.projected.take(rows, axis=0) - at
             rows = rows[np.einsum("ij,ij->i", apart, apart) <= limit]
             rows = rows if but is None else rows[self.ids[rows] != but]
             self.verified += len(rows)
-            best, scores = np.concatenate([best, rows]), np.concatenate([scores, self.vectors.take(rows, axis=0) @ query])
+            best, scores = np.concatenate([best, rows]), np.concatenate([scores, self.scaled.take(rows, axis=0) @ scaled])
             if len(best) >= k:
-                least = max(least, np.partition(scores, -k)[-k])
-                limit = self.projection.limit(query, least)
-            best, scores = best[scores >= least - slack], scores[scores >= least - slack]
+                least = max(least, float(np.partition(scores, -k)[-k]) - self.slack)
+                limit = self.projection.limit(least)
+            best, scores = best[scores >= least], scores[scores >= least]
             done, step = done + step, step * 2
-        scores = (self.vectors[best] * query).sum(axis=1)  # the same sum for equal vectors, wherever they lie
-        first = np.lexsort([self.ids[best], -scores])[:k]
-        return self.ids[best[first]], scores[first]
+        exact = (self.vectors[best] * query).sum(axis=1)  # the same sum for equal vectors, wherever they lie
+        first = np.lexsort([self.ids[best], -exact])[:k]
+        return self.ids[best[first]], exact[first]
 
 
 class Cells:
@@ -250,7 +257,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, certain
         for i, (query, least, first) in enumerate(zip(_matrix(batch["vector"]), batch["least"].to_numpy(), batch["first"].to_pylist())):
             away = box_distances(low, high, projection.of_query(query))
             home = int(np.argmin(away))
-            limit = np.inf if least == NO_BOUND else projection.limit(query, least)
+            limit = projection.limit(least / projection.scale(query))
             chosen = np.array([home]) if first else np.setdiff1d(np.flatnonzero(away <= limit), [home])
             rows.append(np.full(len(chosen), i))
             targets.append(names[chosen])
