@@ -80,23 +80,45 @@ KINDS = (
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _placed(matches: Column) -> Column:
+    """The confirmed ones of ``matches`` as spans, with their positions in the text.
+
+    Each step of an aggregation copies what has been gathered so far.  So the
+    matches are placed within blocks of about the square root of their number,
+    and the blocks are moved to where they start.
+    """
+    block = F.ceil(F.sqrt(F.size(matches)) / 2).cast("int")
+    blocks = F.transform(F.sequence(F.lit(1), F.size(matches), block), lambda i: F.slice(matches, i, block))
+
+    def add(acc: Column, match: Column) -> Column:
+        start = acc["at"] + match["gap"]
+        end = start + match["size"]
+        span = F.struct(start.alias("start"), match["rank"].alias("rank"), match["kind"].alias("kind"), end.alias("end"), match["score"].alias("score"))
+        return F.struct(end.alias("at"), F.when(match["found"], F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"))
+
+    within = F.transform(blocks, lambda own: F.aggregate(own, F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans")), add))
+    follow = lambda starts, own: F.concat(starts, F.array(F.element_at(starts, -1) + own["at"]))
+    move = lambda own, by: F.transform(own["spans"], lambda s: F.struct(
+        (s["start"] + by).alias("start"), s["rank"].alias("rank"), s["kind"].alias("kind"), (s["end"] + by).alias("end"), s["score"].alias("score")))
+    return _named(within, lambda parts: F.flatten(F.zip_with(
+        parts, F.slice(F.aggregate(parts, F.array(F.lit(0)), follow), 1, F.size(parts)), move)))
+
+
 def _spans(text: Column, values: Column, kind: Kind, rank: int) -> Column:
     """The confirmed spans of one kind: what lies between the matches gives their positions."""
-    between = F.split(text, kind.pattern, -1)
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-
-    def add(acc: Column, pair: Column) -> Column:
-        start = acc["at"] + F.length(pair["between"])
-        end = start + F.length(pair["value"])
-        near = F.lower(F.right(pair["between"], F.lit(CONTEXT_CHARS))).rlike(kind.context)
+    def match(value: Column, between: Column) -> Column:
+        near = F.lower(F.right(between, F.lit(CONTEXT_CHARS))).rlike(kind.context)
         score = F.lit(kind.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
-                        end.alias("end"), score.alias("score"))
-        found = kind.confirm(pair["value"]) & (score >= MIN_SCORE)
-        return F.struct(end.alias("at"), F.when(found, F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"))
+        return F.struct(F.length(between).alias("gap"), F.length(value).alias("size"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
+                        score.alias("score"), (kind.confirm(value) & (score >= MIN_SCORE)).alias("found"))
 
-    pairs = F.zip_with(values, F.slice(between, 1, F.size(values)), lambda v, b: F.struct(v.alias("value"), b.alias("between")))
-    return F.when(F.size(values) > 0, F.aggregate(pairs, nothing, add, lambda acc: acc["spans"])).otherwise(F.array().cast(SPAN))
+    matches = F.zip_with(values, F.slice(F.split(text, kind.pattern, -1), 1, F.size(values)), match)
+    return F.when(F.size(values) > 0, _named(matches, _placed)).otherwise(F.array().cast(SPAN))
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
