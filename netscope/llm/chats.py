@@ -16,6 +16,9 @@ def rendered_chats(conversations: DataFrame) -> DataFrame:
 
     Of equal conversations the smallest ``conv_id`` stays.  Null roles and texts
     count as empty, repeated rows as one turn; rows without ``conv_id`` are left out.
+    What looks like the start of a marker in a role or text, ``<|``, gets a
+    backslash before its bar (one more, if it has some), so that no text can pass
+    for a turn of its own.
     """
     blank = lambda c: F.coalesce(c, F.lit("")).alias(c)
     turns = conversations.where("conv_id is not null").select("conv_id", "turn", blank("role"), blank("text"))
@@ -26,5 +29,6 @@ def rendered_chats(conversations: DataFrame) -> DataFrame:
     begun = hashed.select(F.explode(F.slice("hashes", 1, F.size("hashes") - 1)).alias("last")).distinct()
     first = hashed.groupBy("last").agg(F.min("conv_id").alias("conv_id"))
     kept = first.join(begun, "last", "left_anti").select("conv_id")
-    text = F.array_join(F.transform("turns", lambda t: F.concat(F.lit("<|"), t["role"], F.lit("|>\n"), t["text"], F.lit("\n"))), "")
+    plain = lambda value: F.regexp_replace(value, r"<(\\*)\|", r"<$1\\|")
+    text = F.array_join(F.transform("turns", lambda t: F.concat(F.lit("<|"), plain(t["role"]), F.lit("|>\n"), plain(t["text"]), F.lit("\n"))), "")
     return whole.join(kept, "conv_id", "left_semi").select("conv_id", F.size("turns").cast("long").alias("n_turns"), text.alias("text"))
