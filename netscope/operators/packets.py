@@ -79,6 +79,12 @@ def typed_packets(lines: DataFrame, fields=None) -> DataFrame:
     return type_packets(parse_packets(lines, fields=fields))
 
 
+def packets_of_hosts(packets: DataFrame) -> DataFrame:
+    """Each packet once for every different ``host`` among its two endpoints; without one it has no row."""
+    hosts = F.array_distinct(F.array_compact(F.array(host_of(F.col("source")), host_of(F.col("destination")))))
+    return packets.withColumn("host", F.explode(hosts))
+
+
 def with_flag_group(packets: DataFrame) -> DataFrame:
     return packets.withColumn("flag_group", flag_group(F.col("flags")))
 

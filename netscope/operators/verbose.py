@@ -72,8 +72,12 @@ def reassemble_packets(files: DataFrame) -> DataFrame:
 
 def verbose_capture_parse(files: DataFrame) -> DataFrame:
     """Reassembled packets with time, endpoints, flags, protocol and (IP) length."""
-    rec = reassemble_packets(files)
-    out = extract_fields(rec, VERBOSE_RULES, "record", keep=["file_id", "seq"])
+    return parsed_records(reassemble_packets(files))
+
+
+def parsed_records(records: DataFrame) -> DataFrame:
+    """The fields of packets given as ``file_id, seq, record``."""
+    out = extract_fields(records, VERBOSE_RULES, "record", keep=["file_id", "seq"])
     return out.select("file_id", "seq", "time", "source", "destination", "flags", "protocol", "length")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from netscope.operators import approx, attacks, attacks_on_packets, flows, graph, lag, packets, reports, rules, series, telemetry, verbose
+from netscope.operators import approx, attacks, attacks_on_packets, flows, graph, lag, packets, reports, rules, series, telemetry, verbose, web
 from netscope.operators.ordered import sessions
 from netscope.operators.rules import PACKET_FIELDS, errors_column
 from netscope.operators.util import reliable_checkpoint, scratch_path
@@ -393,6 +393,11 @@ def verbose_capture_parse(spark: SparkSession, folder: str) -> DataFrame:
     return verbose.verbose_capture_parse(_files(spark, folder))
 
 
+def http_exchange_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Web requests in the verbose captures with the status of their responses."""
+    return web.http_exchange_log(_files(spark, folder))
+
+
 def extract_protocol(spark: SparkSession, folder: str) -> DataFrame:
     """Protocol number of every verbose header line."""
     return verbose.extract_protocol(_files(spark, folder))
@@ -463,6 +468,14 @@ def upsert_packets(spark: SparkSession, batch_lines: DataFrame, store_path: str)
     return stores.packet_store(spark, store_path).merge(typed, "line_id")
 
 
+def host_lookup_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The capture feed stored for lookups by host and day, read back."""
+    store = stores.host_store(spark, scratch_path(spark, "host_store"))
+    stores.add_host_packets(store, packets.one_per_line(
+        packets.type_packets(packets.parse_lines(_lines(spark, folder)), keep_capture_date=True)))
+    return store.read().select(*stores.HOST_STORE_COLUMNS)
+
+
 # --- packets and load, packets as flows -------------------------------------
 
 def packet_delay_by_cpu_load(spark: SparkSession, folder: str) -> DataFrame:

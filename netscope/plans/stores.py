@@ -16,6 +16,9 @@ from netscope.streaming.sinks import Changelog, drain_once
 PACKET_STORE_SCHEMA = ("line_id long, sensor string, capture_date date, ts timestamp, source string, destination string, "
                        "flags string, length long")
 PACKET_STORE_COLUMNS = [field.split()[0] for field in PACKET_STORE_SCHEMA.split(", ")]
+HOST_STORE_SCHEMA = ("host string, capture_date date, ts timestamp, line_id long, sensor string, source string, "
+                     "destination string, flags string, length long")
+HOST_STORE_COLUMNS = [field.split()[0] for field in HOST_STORE_SCHEMA.split(", ")]
 
 
 def packet_store(spark: SparkSession, path: str) -> SnapshotTable:
@@ -23,6 +26,26 @@ def packet_store(spark: SparkSession, path: str) -> SnapshotTable:
     return SnapshotTable(spark, path, "capture_date", PACKET_STORE_SCHEMA)
 
 
+def host_store(spark: SparkSession, path: str) -> SnapshotTable:
+    """The table of packets by host at ``path``, in folders by capture date and sorted by host."""
+    return SnapshotTable(spark, path, "capture_date", HOST_STORE_SCHEMA, sort_by=("host", "line_id"))
+
+
+def add_host_packets(store: SnapshotTable, stored: DataFrame) -> int:
+    """Add typed packets under each of their hosts and return how many rows are new; known ones are passed over."""
+    return store.merge(packets.packets_of_hosts(stored).select(*HOST_STORE_COLUMNS), ["host", "line_id"])
+
+
+def host_packets(store: SnapshotTable, host: str, capture_date: str) -> DataFrame:
+    """Everything that one host sent or received on one day."""
+    return store.read([f"capture_date={capture_date}"]).where(F.col("host") == host).select(*HOST_STORE_COLUMNS)
+
+
+def compact_host_store(store: SnapshotTable) -> None:
+    """Sort what many batches have added into one run of files, so that lookups open few of them."""
+    store.rewrite(lambda rows: rows.drop(ORDER))
+
+
 def store_packets(lines: DataFrame, path: str, checkpoint: str) -> None:
     """Parse a stream of capture lines and append each micro-batch to the packet store once."""
     store = packet_store(lines.sparkSession, path)

@@ -26,11 +26,15 @@ NO_VALUE = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the folder of null va
 class SnapshotTable:
     """A table under ``path``, in folders by the values of ``partition`` if one is named.
 
-    ``schema`` is only needed to read a table that nothing was written to.
+    ``schema`` is only needed to read a table that nothing was written to.  With
+    ``sort_by``, each write is sorted by these columns across its files, so that
+    a search for a value of the first one reads only the files that can hold it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: str | None = None, schema: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition: str | None = None, schema: str | None = None,
+                 sort_by: tuple[str, ...] = ()):
         self.spark, self.path, self.partition, self.schema = spark, path.rstrip("/"), partition, schema
+        self.sort_by = (partition, *sort_by) if partition and sort_by else sort_by
         self._hadoop = spark.sparkContext._jvm.org.apache.hadoop
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
@@ -81,6 +85,8 @@ class SnapshotTable:
 
     def _write(self, rows: DataFrame, order: int) -> dict[str, list[str]]:
         folder = f"{ORDER}=v{order:012}-{uuid.uuid4().hex[:8]}"
+        if self.sort_by:
+            rows = rows.repartitionByRange(*self.sort_by).sortWithinPartitions(*self.sort_by)
         writer = rows.write.mode("error")
         (writer.partitionBy(self.partition) if self.partition else writer).parquet(f"{self.path}/data/{folder}")
         if not self.partition:
@@ -106,7 +112,7 @@ class SnapshotTable:
 
         return self.commit(change)
 
-    def merge(self, rows: DataFrame, key: str) -> int:
+    def merge(self, rows: DataFrame, key: str | list[str]) -> int:
         """Add the rows whose ``key`` the table lacks and return how many; rows with the same key must be identical.
 
         Only the partitions that occur in ``rows`` are looked at.
