@@ -73,8 +73,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     The sources weigh 3, 1 and 2 in turn, in the order of their names.
     """
     mix = mixing.plan_mix(read_table(spark, folder, "documents"), mixing.weights_in_turn)
-    taken = mix.pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
-    return mix.documents.join(taken, "doc_id", "left").select(
+    taken = mix.pieces.groupBy("doc_id", "content").agg(F.sum("n_words").alias("taken"))
+    return mix.documents.join(taken, ["doc_id", "content"], "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from netscope.llm import bpe, exact_dedup, language_id, mixing, near_dedup, nearest, personal_data, suffix_dedup, token_files
 
@@ -136,6 +137,50 @@ def test_mix_reaches_targets_and_keeps_words(documents):
     assert sum(len((r.text or "").split()) for r in mixed.where("doc_id is not null").collect()) == sum(taken.values())
 
 
+def test_mix_of_rows_that_share_an_id(spark):
+    """Made-up rows: two texts with one id, one of them repeated."""
+    rows = [(1, "a " * 100, "s"), (1, "b " * 60, "s"), (1, "b " * 60, "s"), (2, "c " * 300, "s"), (3, "d " * 90, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = mixing.plan_mix(docs, mixing.weights_in_turn, share=2, block_words=8)
+    mixed = mixing.mixed_documents(docs, mix).collect()
+    words = " ".join(r.text for r in mixed).split()
+    assert {w: words.count(w) for w in "abcd"} == {"a": 200, "b": 240, "c": 600, "d": 180}
+    assert len(mixed) == 2 * len(rows)
+
+
+def test_permutations_depend_on_the_seed(spark):
+    for n in (1, 2, 97, 1000):
+        at = lambda seed: [r[0] for r in spark.range(n).select(mixing.permuted(F.col("id"), F.lit(n), F.lit(seed))).collect()]
+        first, second = at(1), at(2)
+        assert sorted(first) == sorted(second) == list(range(n))
+        if n > 2:
+            assert first != second and np.mean(np.abs(np.diff(first)) < n / 10) < 0.3
+    large = spark.range(100).select(mixing.permuted(F.col("id"), F.lit(10**12), F.lit(1)).alias("at"))
+    assert large.where("at between 0 and 999999999999").distinct().count() == 100
+
+
+def test_draws_of_billions_of_blocks():
+    quotas = np.array([6_000_000_000, 1, 0, 4_000_000_000])
+    dealt = list(mixing._parts(quotas, 400_000_000, np.random.default_rng(1)))
+    drawn = np.array([d for d, _ in dealt])
+    assert drawn.sum(axis=0).tolist() == quotas.tolist() and (drawn >= 0).all()
+    assert (drawn.sum(axis=1)[:-1] == 400_000_000).all()
+    assert np.abs(drawn[:-1, 0] / 400_000_000 - 0.6).max() < 0.001
+
+
+def test_shards_fill_their_slots(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "GROUP_SHARDS", 3)
+    quotas = np.array([500, 0, 333])
+    rows = sorted(mixing.shard_draws(spark, quotas, 50, 7).collect())
+    assert {r.shard for r in rows} == set(range(17))
+    taken, filled = [0, 0, 0], {}
+    for r in rows:
+        assert (r.earlier, r.first_slot) == (taken[r.number], filled.get(r.shard, 0))
+        taken[r.number] += r.n
+        filled[r.shard] = r.first_slot + r.n
+    assert taken == quotas.tolist() and list(filled.values()) == [50] * 16 + [33]
+
+
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_tokens_equal_the_library(documents, spark, tmp_dir, file):
     from tokenizers import Tokenizer
