@@ -117,17 +117,34 @@ def shard_draws(spark: SparkSession, quotas: np.ndarray, slots: int, seed: int)
             .repartition(max(1, -(-shards // TASK_SHARDS)), "shard"))
 
 
-def permuted(index: Column, n: Column, *key: Column) -> Column:
-    """Where a pseudorandom permutation of the numbers under ``n``, one for each ``key``, puts ``index``.
+def permuted(index: np.ndarray, n: int, *key: int) -> np.ndarray:
+    """Where a pseudorandom permutation of the numbers under ``n``, one for each ``key``, puts those in ``index``.
 
     Each round pairs the numbers that add up to a random sum (modulo ``n``) and
     swaps a pair or not, as a hash of its larger number says.
     """
-    def swap(at: Column, turn: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(turn, *key), n) - at, n)
-        return F.when(F.xxhash64(F.greatest(at, partner), turn, *key) % 2 == 0, at).otherwise(partner)
+    rng = np.random.default_rng(key)
+    for total, salt in zip(rng.integers(n, size=SWAP_ROUNDS), rng.integers(1 << 63, size=SWAP_ROUNDS, dtype=np.uint64)):
+        partner = total - index
+        partner[partner < 0] += n
+        mixed = (np.maximum(index, partner).astype(np.uint64) ^ salt) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9)
+        index = np.where(mixed >> np.uint64(63) == 0, index, partner)
+    return index
+
+
+def slot_blocks(draws: DataFrame, blocks: np.ndarray, seed: int) -> DataFrame:
+    """The block that each slot takes: ``shard, slot, pass, number, block``, with ``blocks`` per source."""
+    def fill(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for shard, number, n, earlier, first_slot in frame.itertuples(index=False):
+                turn, at = np.divmod(np.arange(earlier, earlier + n), blocks[number])
+                for t in range(int(turn[0]), int(turn[-1]) + 1):
+                    own = np.flatnonzero(turn == t)
+                    yield pd.DataFrame({"shard": shard, "slot": first_slot + own, "pass": t, "number": number,
+                                        "block": permuted(at[own], int(blocks[number]), seed, number, t)})
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(SWAP_ROUNDS)), index, swap)
+    return draws.mapInPandas(fill, "shard long, slot long, pass int, number int, block long")
 
 
 def _content() -> Column:
@@ -175,13 +192,7 @@ def plan_mix(documents: DataFrame, weights: Callable[[list[str | None]], list[fl
         "number", "block", "doc_id", "content", (first - F.col("start")).alias("first_word"),
         (F.least(end, (F.col("block") + 1) * block_words) - first).alias("n_words"))
 
-    nth, n_blocks = F.col("earlier") + F.col("i"), F.col("blocks")
-    turn = F.floor(nth / n_blocks)
-    lengths = spark.createDataFrame(list(enumerate(blocks.tolist())), "number int, blocks long")
-    slots = shard_draws(spark, quotas, shard_slots, seed).join(lengths, "number").withColumn(
-        "i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1))).select(
-        "shard", (F.col("first_slot") + F.col("i")).alias("slot"), turn.cast("int").alias("pass"), "number",
-        permuted(nth % n_blocks, n_blocks, F.col("number"), turn, F.lit(seed)).alias("block"))
+    slots = slot_blocks(shard_draws(spark, quotas, shard_slots, seed), blocks, seed)
     pieces = slots.join(parts, ["number", "block"]).select("shard", "slot", "pass", "doc_id", "content", "first_word", "n_words")
     return Mix(known.drop("number"), pieces)
 

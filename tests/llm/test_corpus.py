@@ -7,7 +7,6 @@ import re
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from netscope.llm import bpe, exact_dedup, language_id, mixing, near_dedup, nearest, personal_data, suffix_dedup, token_files
 
@@ -148,15 +147,14 @@ def test_mix_of_rows_that_share_an_id(spark):
     assert len(mixed) == 2 * len(rows)
 
 
-def test_permutations_depend_on_the_seed(spark):
+def test_permutations_depend_on_the_seed():
     for n in (1, 2, 97, 1000):
-        at = lambda seed: [r[0] for r in spark.range(n).select(mixing.permuted(F.col("id"), F.lit(n), F.lit(seed))).collect()]
-        first, second = at(1), at(2)
+        first, second = (mixing.permuted(np.arange(n), n, seed) for seed in (1, 2))
         assert sorted(first) == sorted(second) == list(range(n))
         if n > 2:
-            assert first != second and np.mean(np.abs(np.diff(first)) < n / 10) < 0.3
-    large = spark.range(100).select(mixing.permuted(F.col("id"), F.lit(10**12), F.lit(1)).alias("at"))
-    assert large.where("at between 0 and 999999999999").distinct().count() == 100
+            assert first.tolist() != second.tolist() and np.mean(np.abs(np.diff(first)) < n / 10) < 0.3
+    large = mixing.permuted(np.arange(10**12 - 100, 10**12), 10**12, 1)
+    assert len(set(large.tolist())) == 100 and large.min() >= 0 and large.max() < 10**12
 
 
 def test_draws_of_billions_of_blocks():
