@@ -193,7 +193,8 @@ def plan_mix(documents: DataFrame, weights: Callable[[list[str | None]], list[fl
         (F.least(end, (F.col("block") + 1) * block_words) - first).alias("n_words"))
 
     slots = slot_blocks(shard_draws(spark, quotas, shard_slots, seed), blocks, seed)
-    pieces = slots.join(parts, ["number", "block"]).select("shard", "slot", "pass", "doc_id", "content", "first_word", "n_words")
+    # Spark takes the slots for few, as they come from few rows, and would broadcast them without the hint.
+    pieces = slots.hint("merge").join(parts, ["number", "block"]).select("shard", "slot", "pass", "doc_id", "content", "first_word", "n_words")
     return Mix(known.drop("number"), pieces)
 
 
