@@ -15,11 +15,17 @@ def text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path)
 
 
-def whole_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """One row per new file: ``value`` = its whole text, ``path`` = where it lies."""
+def whole_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                      max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """One row per new file: ``value`` = its whole text, ``path`` = where it lies.
+
+    A micro-batch can be limited by the number of its files or by their size, not by both.
+    """
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     # wholetext must be passed to text() itself: its default would override an option.
     return reader.text(path, wholetext=True).select("value", F.col("_metadata.file_path").alias("path"))
 

@@ -21,9 +21,13 @@ def drain_packet_spool(spark: SparkSession, spool: str, schema, out: str, checkp
 
 
 def drain_capture_spool(spark: SparkSession, spool: str, out: str, checkpoint: str,
-                        files_per_trigger: int = 5, id_pattern: str = r"(\d+)\D*$") -> None:
-    """Parse every capture file that landed in ``spool`` since the last run, then stop."""
-    files = whole_text_stream(spark, spool, files_per_trigger)
+                        files_per_trigger: int | None = None, id_pattern: str = r"(\d+)\D*$") -> None:
+    """Parse every capture file that landed in ``spool`` since the last run, then stop.
+
+    Capture files are small and many, so a micro-batch takes 1 GB of them unless
+    a number of files is given.
+    """
+    files = whole_text_stream(spark, spool, files_per_trigger, None if files_per_trigger else 1 << 30)
     drain_once(file_sink(jobs.capture_file_stream(files, id_pattern), out, checkpoint))
 
 

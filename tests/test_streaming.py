@@ -110,3 +110,13 @@ def test_late_and_future_dated_packets_are_counted(spark, tmp_dir):
             "append").parquet(f"{tmp_dir}/packet_lines.parquet")
     got = streams.stream_bytes_by_second_flag(spark, tmp_dir).collect()
     assert sorted((r.second.date(), r.bytes) for r in got) == [(dt.date(2024, 3, 9), 7), (dt.date(2024, 3, 20), 7), (dt.date(2031, 1, 1), 7)]
+
+
+def test_many_small_capture_files_share_a_batch(spark, tmp_dir):
+    os.mkdir(f"{tmp_dir}/in")
+    for i in range(12):
+        with open(f"{tmp_dir}/in/cap-{i}.txt", "w") as f:
+            f.write("10:00:00.000001 IP (tos 0x0, ttl 64, id 7, offset 0, flags [DF], proto TCP (6), length 60)\n")
+    restart.drain_capture_spool(spark, f"{tmp_dir}/in", f"{tmp_dir}/out", f"{tmp_dir}/checkpoint", id_pattern=r"cap-(\d+)")
+    assert sorted(r.file_id for r in spark.read.parquet(f"{tmp_dir}/out").collect()) == [*range(12)]
+    assert [n for n in os.listdir(f"{tmp_dir}/checkpoint/commits") if n.isdigit()] == ["0"]
