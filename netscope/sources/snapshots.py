@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
+from itertools import accumulate
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -197,11 +198,12 @@ def compact(table: SnapshotTable, key: str, file_bytes: int = 128 << 20) -> Data
     untidy = [p for p, (n, _) in files.items() if n > wanted[p] or before[value(p)][0] > before[value(p)][1]]
 
     def rewritten(rows: DataFrame) -> DataFrame:
-        numbers = table.spark.createDataFrame([(value(p), wanted[p]) for p in untidy], "_part string, _files int")
+        first = [0, *accumulate(wanted[p] for p in untidy)]
+        numbers = table.spark.createDataFrame([(value(p), n, wanted[p]) for p, n in zip(untidy, first)], "_part string, _first int, _files int")
         part = F.coalesce(F.col(by).cast("string"), F.lit(NO_VALUE))
         once = rows.drop(ORDER).distinct().withColumn("_part", part).join(F.broadcast(numbers), "_part")  # one row per partition
-        file = F.pmod(F.xxhash64(key), F.col("_files"))
-        return once.repartition(sum(wanted[p] for p in untidy), "_part", file).drop("_part", "_files").sortWithinPartitions(by, key)
+        file = F.col("_first") + F.pmod(F.xxhash64(key), F.col("_files"))  # each file is written by a task of its own
+        return once.repartitionById(first[-1], file.cast("int")).drop("_part", "_first", "_files").sortWithinPartitions(by, key)
 
     if untidy:
         table.rewrite(rewritten, untidy)

@@ -63,3 +63,10 @@ def test_repeated_batches_and_rows_added_meanwhile(spark, table):
 def test_empty_table(spark, tmp_dir):
     t = SnapshotTable(spark, f"{tmp_dir}/none", "day", SCHEMA)
     assert t.read().count() == compact(t, "line_id").count() == 0
+
+
+def test_compaction_writes_every_file_it_needs(spark, tmp_dir):
+    t = SnapshotTable(spark, tmp_dir + "/t", "day")
+    t.append(spark.range(20_000).selectExpr("id line_id", "date'2024-03-04' day", "uuid() value").repartition(12))
+    size = t.sizes()["day=2024-03-04"][1]
+    assert compact(t, "line_id", file_bytes=-(-size // 8)).first().files_after == 8
