@@ -18,7 +18,7 @@ from netscope.plans.stores import PACKET_STORE_COLUMNS, packet_store, store_pack
 from netscope.sources.packets_json import ERRORS_TYPE
 from netscope.sources.tables import table_stream
 from netscope.streaming import alerts, jobs
-from netscope.streaming.sinks import BatchFolders, Changelog, drain_once, file_sink, read_batch_folders, run
+from netscope.streaming.sinks import BatchFolders, Changelog, drain_once, drain_report, file_sink, read_batch_folders, run
 
 PACKET_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()), T.StructField("sensor", T.StringType()),
@@ -90,7 +90,7 @@ def stream_dedupe_lines(spark: SparkSession, folder: str) -> DataFrame:
 def _changelog(spark, name, df, keys):
     out, ck = _paths(spark, name)
     log = Changelog(out)
-    drain_once(df.writeStream.outputMode("update").foreachBatch(log).option("checkpointLocation", ck))
+    drain_report(df, log, ck)
     return log.read(spark, keys)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from netscope.operators import packets, reports
 from netscope.streaming import jobs, restart
-from netscope.streaming.sinks import BatchFolders, Changelog, file_sink, read_batch_folders, run
+from netscope.streaming.sinks import BatchFolders, Changelog, drain_report, file_sink, read_batch_folders, run
 from tests.compare import rows_of_spark
 
 SCHEMA = "line_id long, sensor string, capture_date date, received_at timestamp, value string"
@@ -120,3 +120,14 @@ def test_many_small_capture_files_share_a_batch(spark, tmp_dir):
     restart.drain_capture_spool(spark, f"{tmp_dir}/in", f"{tmp_dir}/out", f"{tmp_dir}/checkpoint", id_pattern=r"cap-(\d+)")
     assert sorted(r.file_id for r in spark.read.parquet(f"{tmp_dir}/out").collect()) == [*range(12)]
     assert [n for n in os.listdir(f"{tmp_dir}/checkpoint/commits") if n.isdigit()] == ["0"]
+
+
+def test_reports_keep_their_state_on_disk_and_the_session_as_it_was(spark, tmp_dir):
+    spark.range(9).write.parquet(f"{tmp_dir}/in")
+    log, store = Changelog(f"{tmp_dir}/log"), "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(store)
+    report = spark.readStream.schema("id long").parquet(f"{tmp_dir}/in").groupBy((F.col("id") % 2).alias("k")).count()
+    query = drain_report(report, log, f"{tmp_dir}/checkpoint")
+    assert query.lastProgress["stateOperators"][0]["customMetrics"].keys() >= {"rocksdbPutCount"}
+    assert sorted(map(tuple, log.read(spark, ["k"]).collect())) == [(0, 5), (1, 4)]
+    assert spark.conf.get(store) == before
