@@ -30,6 +30,7 @@ from netscope.operators.util import scratch_path
 LENGTH = 50
 ANCHOR = 20
 BUCKET_BYTES = 1 << 24
+JUDGED_ROWS = 1 << 13  # surroundings that are judged at a time, unless one anchor has more
 BEFORE = LENGTH - ANCHOR
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -207,8 +208,8 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         row = np.repeat(np.arange(len(batch)), np.diff(lists.offsets.to_numpy()))
         asked = lists.flatten()
         start, size = (asked.field(name).to_numpy().astype(np.int64) for name in ("start", "size"))
-        for lo in range(0, len(row), 1 << 17):
-            part = slice(lo, lo + (1 << 17))
+        for lo in range(0, len(row), 1 << 14):
+            part = slice(lo, lo + (1 << 14))
             ends = np.concatenate([[0], np.cumsum(size[part])])
             at = np.repeat(offsets[row[part]] + start[part] - ends[:-1], size[part]) + np.arange(ends[-1])
             yield pa.RecordBatch.from_arrays(
@@ -257,7 +258,17 @@ def first_documents(texts: list[bytes], owners: np.ndarray, length: int = LENGTH
 
 
 def _judged(table: pa.Table) -> pa.Table:
-    """The passages of one shard that a smaller document has too."""
+    """The passages of one shard that a smaller document has too.
+
+    Equal passages have equal anchors, so a few anchors are judged at a time.
+    """
+    table = table.take(pa.array(np.argsort(table["anchor"].to_numpy(), kind="stable")))
+    anchor = table["anchor"].to_numpy()
+    starts = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1], [True]]))
+    return pa.concat_tables(_judged_anchors(table.slice(starts[lo], starts[hi] - starts[lo])) for lo, hi in slabs(starts, JUDGED_ROWS))
+
+
+def _judged_anchors(table: pa.Table) -> pa.Table:
     begin, end = trimmed(table)
     rows = np.flatnonzero(end - begin >= LENGTH)
     around, ids, starts = table["around"], table["doc_id"].to_numpy(), table["start"].to_numpy()
@@ -265,14 +276,19 @@ def _judged(table: pa.Table) -> pa.Table:
     owners: dict[bytes, int] = {}
     for text, owner in zip(texts, ids[rows].tolist()):
         owners[text] = min(owner, owners.get(text, owner))
-    if not owners:
-        return pa.table({"doc_id": ids[:0], "start": starts[:0], "size": starts[:0]})
-    firsts = dict(zip(owners, first_documents(list(owners), np.array(list(owners.values())))))
-    first, ends = laid_out([firsts[text] for text in texts])
-    row = np.repeat(rows, np.diff(ends))
-    start = starts[row] + begin[row] + np.arange(len(row)) - np.repeat(ends[:-1], np.diff(ends))
-    gone = first < ids[row]
-    return pa.table({"doc_id": ids[row][gone], "start": start[gone].astype(np.int32), "size": np.full(int(gone.sum()), LENGTH, dtype=np.int32)})
+    firsts = dict(zip(owners, first_documents(list(owners), np.array(list(owners.values()))))) if owners else {}
+    found = [(ids[:0], starts[:0], starts[:0])]
+    for lo in range(0, len(rows), JUDGED_ROWS):
+        own = rows[lo:lo + JUDGED_ROWS]
+        first, ends = laid_out([firsts[text] for text in texts[lo:lo + JUDGED_ROWS]])
+        row = np.repeat(own, np.diff(ends))
+        gone = first < ids[row]
+        # Passages that start at one sign after the other go as one part.
+        joined = gone[1:] & gone[:-1] & (row[1:] == row[:-1])
+        head, tail = np.flatnonzero(gone & ~np.append(False, joined)), np.flatnonzero(gone & ~np.append(joined, False))
+        start = starts[row[head]] + begin[row[head]] + head - np.repeat(ends[:-1], np.diff(ends))[head]
+        found.append((ids[row[head]], start.astype(np.int32), (tail - head + LENGTH).astype(np.int32)))
+    return pa.table(dict(zip(("doc_id", "start", "size"), map(np.concatenate, zip(*found)))))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from netscope.llm import bpe, exact_dedup, language_id, mixing, near_dedup, nearest, personal_data, suffix_dedup, token_files
@@ -293,3 +294,18 @@ def test_empty_tables(nothing, spark, tmp_dir):
                    mixing.mixed_documents(nothing, mixing.plan_mix(nothing, mixing.weights_in_turn)),
                    token_files.read_tokens(spark, tmp_dir + "/e"), nearest.nearest_vectors(vectors, vectors)):
         assert result.count() == 0
+
+
+def test_shared_passages_are_judged_a_few_anchors_at_a_time(monkeypatch):
+    rnd, rows, judged = random.Random(4), [], []
+    for anchor in range(300):  # made-up passages of 60 letters, each in two documents with different endings
+        passage = bytes(rnd.choices(b"abcdefgh", k=60))
+        rows += [(anchor, anchor, 5, 30, passage + b"x" * 10), (anchor + 1000, anchor, 7, 30, passage + b"y" * 10)]
+    rnd.shuffle(rows)
+    first_documents = suffix_dedup.first_documents
+    monkeypatch.setattr(suffix_dedup, "JUDGED_ROWS", 40)
+    monkeypatch.setattr(suffix_dedup, "first_documents", lambda texts, *more: judged.append(len(texts)) or first_documents(texts, *more))
+    table = pa.table(dict(zip(("doc_id", "anchor", "start", "place", "around"), zip(*rows))))
+    found = suffix_dedup._judged(table.set_column(2, "start", table["start"].cast(pa.int32())))
+    assert sorted(zip(*(found[c].to_pylist() for c in ("doc_id", "start", "size")))) == [(i + 1000, 7, 60) for i in range(300)]
+    assert max(judged) <= 40 and sum(judged) == 300
