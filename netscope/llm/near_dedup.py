@@ -65,7 +65,7 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     hashes = np.empty(len(first), dtype=np.uint64)
     upper = np.arange(256, dtype=np.uint64) + 1
     upper[65:91] += 32
-    for lo, hi in slabs(np.append(first, len(data)), 1 << 21):
+    for lo, hi in slabs(np.append(first, len(data)), 1 << 19):
         a, b = first[lo], last[hi - 1]
         sums = np.concatenate([[np.uint64(0)], np.cumsum(upper[data[a:b]] * _powers(_ODD, b - a), dtype=np.uint64)])
         value = (sums[last[lo:hi] - a] - sums[first[lo:hi] - a]) * _powers(_INVERSE, b - a)[first[lo:hi] - a]
@@ -125,7 +125,7 @@ def sketches(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     empty[cell[least]] = False
     empty = np.flatnonzero(empty)
     work = np.concatenate([[0], np.cumsum(sizes[empty // BUCKETS])])
-    for lo, hi in slabs(work, 1 << 20):
+    for lo, hi in slabs(work, 1 << 18):
         own, n = empty[lo:hi], np.diff(work[lo:hi + 1])
         at = np.arange(work[hi] - work[lo]) + np.repeat(ends[own // BUCKETS] - (work[lo:hi] - work[lo]), n)
         seeds = _mixed((own % BUCKETS + 1).astype(np.uint64))
@@ -150,7 +150,7 @@ def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = as_bytes(batch["text"])
-        for lo, hi in slabs(offsets, 1 << 23):
+        for lo, hi in slabs(offsets, 1 << 21):
             hashes, ends = shingle_sets(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo])
             sizes = np.diff(ends)
             keys = band_keys(sketches(hashes, ends))

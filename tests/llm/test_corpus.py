@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -309,3 +310,16 @@ def test_shared_passages_are_judged_a_few_anchors_at_a_time(monkeypatch):
     found = suffix_dedup._judged(table.set_column(2, "start", table["start"].cast(pa.int32())))
     assert sorted(zip(*(found[c].to_pylist() for c in ("doc_id", "start", "size")))) == [(i + 1000, 7, 60) for i in range(300)]
     assert max(judged) <= 40 and sum(judged) == 300
+
+
+def test_texts_are_sketched_in_little_memory():
+    rnd = random.Random(6)  # made-up texts, 8 MB in all
+    batch = pa.record_batch({"doc_id": range(800), "text": [" ".join(rnd.choices(WORDS, k=2200)) for _ in range(800)]})
+    tracemalloc.start()
+    try:
+        rows = sum(len(part) for part in near_dedup._describe(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 800
+    assert peak < 80e6, peak
